@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedloom.functions import tokens
 from feedloom.functions.replies import summary_field
@@ -82,7 +83,7 @@ def call_model(prompts: DataFrame, backend: Backend | None = None, prompt_col: s
     """Adds ``reply`` to every row by calling ``backend`` on Arrow batches of prompts."""
     ship_package()
     backend = backend or LeadSentences()
-    schema = prompts.schema.add("reply", "string")
+    schema = T.StructType(list(prompts.schema.fields) + [T.StructField("reply", T.StringType())])
     names = prompts.columns
 
     def _call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -107,3 +107,10 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
+
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table's files as a streaming source; new files are picked up as they land."""
+    return (spark.readStream.schema(SCHEMAS[name])
+            .option("pathGlobFilter", f"{name}.parquet")
+            .parquet(tables_dir))
