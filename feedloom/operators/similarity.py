@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.articles import populated
+from feedloom.session import run_dir
 from feedloom.sources.tables import Tables
 
 SHINGLE_WORDS = 5
@@ -25,41 +26,55 @@ def shingle_hashes(body, size: int = SHINGLE_WORDS):
     """Distinct 64-bit hashes of the ``size``-word shingles of a body.
 
     Words are the lower-cased body split on white space; a body of fewer than
-    ``size`` words is one shingle.
+    ``size`` words is one shingle. Shingles are built by zipping ``size``
+    shifted slices of the word array, so no lambda re-reads the whole array.
     """
     words = F.split(F.regexp_replace(F.lower(body), r"(?U)^\s+|\s+\z", ""), r"(?U)\s+")
-    n = F.size(words)
-    starts = F.sequence(F.lit(0), F.greatest(n - F.lit(size), F.lit(0)))
-    shingles = F.transform(starts, lambda i: F.array_join(F.slice(words, i + 1, size), " "))
-    return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
+    count = F.greatest(F.size(words) - F.lit(size - 1), F.lit(1))
+    shifted = [F.slice(words, k + 1, count).alias(f"w{k}") for k in range(size)]
+    zipped = F.arrays_zip(*shifted)
+    shingles = F.transform(zipped, lambda z: F.concat_ws(" ", *[z[f"w{k}"] for k in range(size)]))
+    return F.array_distinct(F.transform(shingles, lambda sh: F.xxhash64(sh)))
 
 
 def minhash_signature(hashes, num_hashes: int):
-    """``num_hashes`` minimum hashes, each under its own seeded hash function."""
+    """``num_hashes`` minimum hashes, each under its own seeded hash function.
+
+    ``hashes`` should be a stored column: a lambda that refers to an expression
+    recomputes it for every element.
+    """
     return F.transform(F.sequence(F.lit(0), F.lit(num_hashes - 1)),
                        lambda i: F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, i))))
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.5, bands: int = 20,
+def near_duplicates(docs: DataFrame, folder: str, threshold: float = 0.5, bands: int = 20,
                     rows_per_band: int = 5) -> DataFrame:
     """Pairs ``(table_id_a < table_id_b)`` at different URLs with Jaccard >= threshold.
 
-    ``docs`` has ``table_id``, ``url`` and ``body``.
+    ``docs`` has ``table_id``, ``url`` and ``body``. Shingle sets are written to
+    ``folder`` once; signatures and exact scores both read them.
     """
-    sig = docs.select("table_id", "url", shingle_hashes(F.col("body")).alias("h")) \
-        .withColumn("sig", minhash_signature(F.col("h"), bands * rows_per_band))
+    spark = docs.sparkSession
+    docs.select("table_id", "url", shingle_hashes(F.col("body")).alias("h")) \
+        .write.mode("overwrite").parquet(f"{folder}/shingles")
+    shingled = spark.read.parquet(f"{folder}/shingles")
+    sig = shingled.select("table_id", minhash_signature(F.col("h"), bands * rows_per_band).alias("sig"))
     banded = sig.select(
         "table_id",
         F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                                  lambda b: F.xxhash64(F.slice(F.col("sig"), b * rows_per_band + 1,
                                                               rows_per_band)))).alias("band", "bh"))
+    banded.write.mode("overwrite").parquet(f"{folder}/bands")
+    banded = spark.read.parquet(f"{folder}/bands")
     a, b = banded.alias("a"), banded.alias("b")
     candidates = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bh") == F.col("b.bh"))
                         & (F.col("a.table_id") < F.col("b.table_id"))) \
         .select(F.col("a.table_id").alias("table_id_a"), F.col("b.table_id").alias("table_id_b")) \
         .distinct()
-    left = sig.select(F.col("table_id").alias("table_id_a"), F.col("url").alias("url_a"), F.col("h").alias("h_a"))
-    right = sig.select(F.col("table_id").alias("table_id_b"), F.col("url").alias("url_b"), F.col("h").alias("h_b"))
+    left = shingled.select(F.col("table_id").alias("table_id_a"), F.col("url").alias("url_a"),
+                           F.col("h").alias("h_a"))
+    right = shingled.select(F.col("table_id").alias("table_id_b"), F.col("url").alias("url_b"),
+                            F.col("h").alias("h_b"))
     scored = candidates.join(left, "table_id_a").join(right, "table_id_b") \
         .where(F.col("url_a") != F.col("url_b")) \
         .withColumn("estimate", F.size(F.array_intersect("h_a", "h_b"))
@@ -67,11 +82,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.5, bands: int = 20,
     return scored.where(F.col("estimate") >= threshold).select("table_id_a", "table_id_b", "estimate")
 
 
-def near_duplicate_stories(landed: DataFrame) -> DataFrame:
+def near_duplicate_stories(landed: DataFrame, folder: str) -> DataFrame:
     docs = populated(landed).select("table_id", "url", F.col("cleaned_content").alias("body"))
-    return near_duplicates(docs)
+    return near_duplicates(docs, folder)
 
 
 def run_near_duplicate_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of landed articles at different URLs with nearly the same body."""
-    return near_duplicate_stories(Tables(spark, tables_dir).landed_articles)
+    return near_duplicate_stories(Tables(spark, tables_dir).landed_articles,
+                                  run_dir(spark, "near-duplicates"))
