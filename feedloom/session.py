@@ -12,11 +12,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "feedloom",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
-    Time is computed in UTC; adaptive execution re-plans joins and coalesces
-    small shuffle partitions at run time.
+    Time is computed in UTC; adaptive execution re-plans joins, splits skewed
+    partitions and coalesces small shuffle partitions at run time.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "feedloom",
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
@@ -38,23 +40,28 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_WORK: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, sinks and intermediate tables.
 
     It is read from ``spark.checkpoint.dir``. Only a local session without that
     setting gets a fresh scratch folder of its own; a cluster must name one.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _WORK:
+        return _WORK[key]
+    configured = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
         if not _is_local(spark):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder every executor can reach")
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="feedloom-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    _WORK[key] = configured.rstrip("/")
+    return _WORK[key]
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:

@@ -84,8 +84,20 @@ def replace_partitions(batch: DataFrame, table_path: str) -> None:
         .partitionBy(*parts).parquet(table_path)
 
 
-def read_landing(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path)
+def read_landing(spark: SparkSession, table_path: str, with_run: bool = True) -> DataFrame:
+    """The landing table at ``table_path`` with its declared schema; empty when
+    nothing has been written there yet."""
+    from pyspark.sql import types as T
+    from feedloom.sources.tables import SCHEMAS
+    schema = SCHEMAS["landed_articles"]
+    if with_run:
+        schema = T.StructType(list(schema.fields) + [T.StructField(RUN_COLUMN, T.StringType())])
+    try:
+        return spark.read.schema(schema).parquet(table_path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def load_initial(landed: DataFrame, table_path: str, run: str | None = "initial") -> None:

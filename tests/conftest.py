@@ -17,10 +17,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     from feedloom.session import build_session
-    s = build_session("local[4]", app_name="feedloom-tests", shuffle_partitions=4)
+    s = build_session("local[4]", app_name="feedloom-tests", shuffle_partitions=4,
+                      conf={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="feedloom-tests-")})
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="feedloom-tests-"))
     yield s
 
 
