@@ -43,48 +43,45 @@ def _stop_array() -> Column:
 
 # ---------------------------------------------------------------- noun phrases
 
+_STOP_PATTERN = "^(?:" + "|".join(STOP_WORDS) + ")$"
+_ADJ_PATTERN = "(?:" + "|".join(ADJECTIVE_SUFFIXES) + ")$"
+
+
 def _tag(tok: Column, prev: Column) -> Column:
+    """One letter per token: P proper noun, J adjective, N noun, X anything else."""
     lower = F.lower(tok)
-    is_stop = F.array_contains(_stop_array(), lower)
     sentence_start = prev.isNull() | prev.rlike(r"^[.!?]$")
     capital = tok.rlike(r"^\p{Lu}")
-    adjective = lower.rlike("(" + "|".join(ADJECTIVE_SUFFIXES) + ")$")
-    return (F.when(tok.rlike(r"^[.!?]$") | is_stop | (F.length(tok) < 2), F.lit("X"))
-            .when(capital & ~sentence_start, F.lit("NNP"))
-            .when(capital & sentence_start, F.lit("X"))
-            .when(adjective, F.lit("JJ"))
-            .otherwise(F.lit("NN")))
+    return (F.when(tok.rlike(r"^[.!?]$") | lower.rlike(_STOP_PATTERN) | (F.length(tok) < 2), F.lit("X"))
+            .when(capital & ~sentence_start, F.lit("P"))
+            .when(capital, F.lit("X"))
+            .when(lower.rlike(_ADJ_PATTERN), F.lit("J"))
+            .otherwise(F.lit("N")))
 
 
-# Adjacent tag pairs that merge, and the tag of the merged phrase.
-_MERGES = {("NNP", "NNP"): "NNP", ("NN", "NN"): "NNI", ("NNI", "NN"): "NNI",
-           ("JJ", "JJ"): "JJ", ("JJ", "NN"): "NNI"}
+# Adjacent tokens merge as proper noun + proper noun, noun + noun, adjective +
+# adjective and adjective + noun. Whether a token joins the phrase before it
+# depends only on the two tokens' tags, so the phrases are the maximal matches
+# of this pattern over the tag letters: proper-noun runs, adjective runs ending
+# in nouns, and noun runs of two or more. A lone noun or adjective is no phrase.
+_MARK = "\u0001"
+_PHRASES = (f"(?:{_MARK}P:[^{_MARK}]*)+"
+            f"|(?:{_MARK}J:[^{_MARK}]*)+(?:{_MARK}N:[^{_MARK}]*)+"
+            f"|(?:{_MARK}N:[^{_MARK}]*){{2,}}")
 
 
 def noun_phrases(col: Column) -> Column:
-    """Lower-cased noun phrases of a text, in order, repeats kept."""
+    """Lower-cased noun phrases of a text, in order, repeats kept.
+
+    Tokens are tagged, written into one string as ``<mark><tag>:<word>`` and
+    the phrases read back with one regular-expression scan, so the work is
+    linear in the length of the text.
+    """
     toks = F.regexp_extract_all(col, F.lit(r"\p{L}[\p{L}'\-]*|[.!?]"), 0)
     prevs = F.concat(F.array(F.lit(None).cast("string")), F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))))
-    tagged = F.zip_with(toks, prevs, lambda t, p: F.struct(t.alias("w"), _tag(t, p).alias("t")))
-    init = F.array().cast("array<struct<w:string,t:string>>")
-
-    def merged_tag(a, b):
-        expr = None
-        for (x, y), z in _MERGES.items():
-            cond = (a == x) & (b == y)
-            expr = F.when(cond, F.lit(z)) if expr is None else expr.when(cond, F.lit(z))
-        return expr
-
-    def step(acc, x):
-        last = F.element_at(acc, -1)
-        m = merged_tag(last["t"], x["t"])
-        can = (F.size(acc) > 0) & m.isNotNull()
-        replaced = F.concat(F.slice(acc, 1, F.size(acc) - 1),
-                            F.array(F.struct(F.concat(last["w"], F.lit(" "), x["w"]).alias("w"), m.alias("t"))))
-        return F.when(can, replaced).otherwise(F.concat(acc, F.array(x)))
-
-    folded = F.aggregate(tagged, init, step)
-    return F.transform(F.filter(folded, lambda e: e["t"].isin("NNP", "NNI")), lambda e: F.lower(e["w"]))
+    coded = F.array_join(F.zip_with(toks, prevs, lambda t, p: F.concat(F.lit(_MARK), _tag(t, p), F.lit(":"), t)), "")
+    found = F.regexp_extract_all(coded, F.lit(_PHRASES), 0)
+    return F.transform(found, lambda m: F.lower(F.trim(F.regexp_replace(m, f"{_MARK}[PJN]:", " "))))
 
 
 def article_noun_phrases(articles: DataFrame, column: str = "cleaned_content") -> DataFrame:
