@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions import dates, html, text, urls
-from feedloom.operators.sql_fragments import UNIQUE_ITEMS_SQL, parse_published_sql
+from feedloom.operators.sql_fragments import (UNIQUE_ITEMS_SQL, parse_published_sql,
+                                              published_style_sql, strip_sql, valid_url_sql)
 from feedloom.sources.tables import Tables
 
 PLACEHOLDER_DATE = "Unknown date"
@@ -129,6 +130,9 @@ def run_valid_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_url(Tables(spark, tables_dir).feed_items)
 
 
+VALID_URL_SQL = f"SELECT item_id, link, {valid_url_sql('link')} AS is_valid FROM {UNIQUE_ITEMS_SQL}"
+
+
 def invalid_link_report(items: DataFrame) -> DataFrame:
     rows = unique_items(items, ["feed_id", "link"])
     return rows.where(~urls.is_valid_url(F.col("link"))).select(
@@ -141,6 +145,12 @@ def run_invalid_link_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invalid_link_report(Tables(spark, tables_dir).feed_items)
 
 
+INVALID_LINK_REPORT_SQL = f"""
+SELECT item_id, feed_id, link, CASE WHEN link IS NULL THEN 'missing' ELSE 'invalid' END AS problem
+FROM {UNIQUE_ITEMS_SQL} WHERE NOT {valid_url_sql('link')}
+"""
+
+
 # ---------------------------------------------------------------- per-feed profiles
 
 def date_format_profile(items: DataFrame) -> DataFrame:
@@ -154,6 +164,11 @@ def run_date_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return date_format_profile(Tables(spark, tables_dir).feed_items)
 
 
+DATE_FORMAT_PROFILE_SQL = f"""
+SELECT feed_id, {published_style_sql('published')} AS style, count(*) AS n FROM {UNIQUE_ITEMS_SQL} GROUP BY 1, 2
+"""
+
+
 def missing_field_profile(items: DataFrame) -> DataFrame:
     rows = unique_items(items, ["feed_id", "published", "author", "link", "title", "content"])
     value = first_content(F.col("content"))
@@ -175,21 +190,70 @@ def run_missing_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame
     return missing_field_profile(Tables(spark, tables_dir).feed_items)
 
 
+MISSING_FIELD_PROFILE_SQL = f"""
+SELECT feed_id, count(*) AS items, count(*) FILTER (WHERE published IS NULL) AS no_published,
+       count(*) FILTER (WHERE author IS NULL) AS no_author, count(*) FILTER (WHERE link IS NULL) AS no_link,
+       count(*) FILTER (WHERE title IS NULL) AS no_title,
+       count(*) FILTER (WHERE content IS NULL OR len(content) = 0) AS no_content,
+       count(*) FILTER (WHERE content[1].value IS NULL OR {strip_sql('content[1].value')} = '') AS blank_content,
+       count(*) FILTER (WHERE published IS NOT NULL AND ({parse_published_sql('published')}) IS NULL) AS unparsed_date
+FROM {UNIQUE_ITEMS_SQL} GROUP BY feed_id
+"""
+
+
 def _dated(items: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_published_ts(unique_items(items, list(columns) + ["published"])) \
         .where(F.col("published_ts").isNotNull())
 
 
+def _log_bucket(v):
+    """Order-preserving bucket of a real value: 64 buckets per doubling of |v|."""
+    mag = F.floor(F.log2(F.lit(1.0) + F.abs(v)) * 64)
+    return F.when(v < 0, -mag - 1).otherwise(mag).cast("long")
+
+
+def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, q: float) -> DataFrame:
+    """Per group, the ``value`` at position ceil(q * n) of its ascending order.
+
+    Exact, without sorting a whole group in one task: a first pass counts rows
+    per (group, bucket) with order-preserving log-scale buckets; running sums
+    over those few rows locate the bucket that holds the target position; only
+    that bucket's rows are then ranked.
+    """
+    keyed = rows.select(*keys, F.col(value).alias("_v")).withColumn("_b", _log_bucket(F.col("_v")))
+    per_bucket = keyed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = per_bucket.withColumn("_cum", F.sum("_c").over(upto)) \
+        .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))) \
+        .withColumn("_k", F.ceil(F.col("_n") * F.lit(q)).cast("long")) \
+        .where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k"))) \
+        .select(*keys, "_b", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_offset"))
+    inside = keyed.join(located, [*keys, "_b"])
+    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy("_v")))
+    return ranked.where(F.col("_r") == F.col("_offset")).select(*keys, F.col("_v").alias(value))
+
+
 def publish_lag(items: DataFrame) -> DataFrame:
     rows = _dated(items, ["feed_id", "delivered_at"]).withColumn(
         "lag", (F.unix_micros("delivered_at") - F.unix_micros("published_ts")) / F.lit(1e6))
-    # The median is the lag at position ceil(n/2): an exact lower median.
-    return rows.groupBy("feed_id").agg(
+    stats = rows.groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").alias("median_lag"),
         F.max("lag").alias("max_lag"),
         F.sum(F.when(F.col("lag") < 0, 1).otherwise(0)).cast("long").alias("early"),
         F.sum(F.when(F.col("lag") > 86400, 1).otherwise(0)).cast("long").alias("late"))
+    median = exact_quantile(rows, ["feed_id"], "lag", 0.5).withColumnRenamed("lag", "median_lag")
+    return stats.join(median, "feed_id").select("feed_id", "n", "median_lag", "max_lag", "early", "late")
+
+
+PUBLISH_LAG_SQL = f"""
+WITH d AS (SELECT feed_id, delivered_at, {parse_published_sql('published')} AS ts FROM {UNIQUE_ITEMS_SQL}),
+l AS (SELECT feed_id, (epoch_us(delivered_at) - epoch_us(ts)) / 1e6 AS lag FROM d WHERE ts IS NOT NULL),
+r AS (SELECT feed_id, lag, row_number() OVER (PARTITION BY feed_id ORDER BY lag) AS rn,
+             count(*) OVER (PARTITION BY feed_id) AS n FROM l)
+SELECT feed_id, any_value(n) AS n, min(lag) FILTER (WHERE rn = ceil(n / 2)) AS median_lag, max(lag) AS max_lag,
+       count(*) FILTER (WHERE lag < 0) AS early, count(*) FILTER (WHERE lag > 86400) AS late
+FROM r GROUP BY feed_id
+"""
 
 
 def run_publish_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,6 +274,14 @@ def run_late_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_entries(Tables(spark, tables_dir).feed_items)
 
 
+LATE_ENTRIES_SQL = f"""
+SELECT item_id, feed_id, ts AS published_ts, delivered_at,
+       (epoch_us(delivered_at) - epoch_us(ts)) / 3.6e9 AS hours_late
+FROM (SELECT *, {parse_published_sql('published')} AS ts FROM {UNIQUE_ITEMS_SQL})
+WHERE ts IS NOT NULL AND epoch_us(delivered_at) - epoch_us(ts) > 86400000000
+"""
+
+
 def hourly_entry_counts(items: DataFrame, zone: str = dates.DEFAULT_ZONE) -> DataFrame:
     rows = _dated(items, ["feed_id"])
     return rows.groupBy("feed_id", dates.local_hour(F.col("published_ts"), zone).alias("local_hour")) \
@@ -221,6 +293,13 @@ def run_hourly_entry_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_entry_counts(Tables(spark, tables_dir).feed_items)
 
 
+HOURLY_ENTRY_COUNTS_SQL = f"""
+SELECT feed_id, strftime(timezone('America/New_York', ts), '%Y-%m-%d %H') AS local_hour, count(*) AS n
+FROM (SELECT feed_id, {parse_published_sql('published')} AS ts FROM {UNIQUE_ITEMS_SQL})
+WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def latest_entry_per_feed(items: DataFrame) -> DataFrame:
     rows = _dated(items, ["feed_id", "delivered_at", "title", "link"])
     # max over a struct orders by its fields in turn; partial aggregation keeps a
@@ -236,6 +315,14 @@ def run_latest_entry_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame
     return latest_entry_per_feed(Tables(spark, tables_dir).feed_items)
 
 
+LATEST_ENTRY_PER_FEED_SQL = f"""
+SELECT feed_id, arg_max(item_id, (ts, delivered_at, item_id)) AS item_id, max(ts) AS published_ts,
+       arg_max(title, (ts, delivered_at, item_id)) AS title, arg_max(link, (ts, delivered_at, item_id)) AS link
+FROM (SELECT *, {parse_published_sql('published')} AS ts FROM {UNIQUE_ITEMS_SQL})
+WHERE ts IS NOT NULL GROUP BY feed_id
+"""
+
+
 def rolling_day_counts(items: DataFrame, hours: int = 24) -> DataFrame:
     """Per message, how many messages of its feed fall in ``(ts - hours, ts]``.
 

@@ -21,6 +21,28 @@ def parse_published_sql(column: str) -> str:
     return PARSE_PUBLISHED_SQL.format(c=column)
 
 
+def published_style_sql(column: str) -> str:
+    """``missing``, the first style that parses, or ``unparsed``."""
+    whens = PARSE_PUBLISHED_SQL.format(c=column).strip()[len("CASE"):-len("END")].strip().split("  WHEN ")
+    styles = ("iso", "rfc822", "rfc822_short")
+    parts = []
+    for style, when in zip(styles, [w for w in whens if w.strip()]):
+        cond, parse = when.split("THEN", 1)
+        cond = cond.replace("WHEN", "").strip()
+        parts.append(f"WHEN {cond} AND ({parse.strip()}) IS NOT NULL THEN '{style}'")
+    return f"(CASE WHEN {column} IS NULL THEN 'missing' " + " ".join(parts) + " ELSE 'unparsed' END)"
+
+
+# A URL with a scheme and an authority, after dropping leading controls and spaces
+# and removing tabs and line breaks; an unbalanced bracket in the authority fails.
+def valid_url_sql(column: str) -> str:
+    prepared = f"regexp_replace(regexp_replace({column}, '^[\\x00-\\x20]+', ''), '[\\t\\r\\n]', '', 'g')"
+    head = "'^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]+)'"
+    auth = f"regexp_extract({prepared}, {head}, 1)"
+    return (f"coalesce(regexp_matches({prepared}, {head}) AND "
+            f"(contains({auth}, '[') = contains({auth}, ']')), false)")
+
+
 # One row per item_id of the pushed entries (copies share an item_id).
 UNIQUE_ITEMS_SQL = "(SELECT DISTINCT ON (item_id) * FROM feed_items ORDER BY item_id)"
 

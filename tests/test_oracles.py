@@ -16,6 +16,13 @@ PAIRS = [
     (entries.run_rolling_day_counts, entries.ROLLING_DAY_COUNTS_SQL),
     (entries.run_cross_feed_links, entries.CROSS_FEED_LINKS_SQL),
     (entries.run_entry_dedup, entries.ENTRY_DEDUP_SQL),
+    (entries.run_valid_url, entries.VALID_URL_SQL),
+    (entries.run_invalid_link_report, entries.INVALID_LINK_REPORT_SQL),
+    (entries.run_date_format_profile, entries.DATE_FORMAT_PROFILE_SQL),
+    (entries.run_late_entries, entries.LATE_ENTRIES_SQL),
+    (entries.run_hourly_entry_counts, entries.HOURLY_ENTRY_COUNTS_SQL),
+    (entries.run_missing_field_profile, entries.MISSING_FIELD_PROFILE_SQL),
+    (entries.run_publish_lag, entries.PUBLISH_LAG_SQL),
     (articles.run_normalize_text, articles.NORMALIZED_TEXT_SQL),
     (articles.run_clean_titles, articles.CLEANED_TITLES_SQL),
     (articles.run_clean_content, articles.CLEANED_CONTENT_SQL),
@@ -45,8 +52,14 @@ PAIRS = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
 def test_matches_duckdb(spark, job, sql, folder):
+    """Also on the odd tables, which hold nulls, repeated rows and repeated keys."""
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     tables = os.path.join(root, folder)
     assert_same(job(spark, tables), sql, tables)
+
+
+def test_latest_entry_per_feed(spark, sf_dir):
+    # Copies of one message are identical here, so any copy gives the same row.
+    assert_same(entries.run_latest_entry_per_feed(spark, sf_dir), entries.LATEST_ENTRY_PER_FEED_SQL, sf_dir)
