@@ -78,9 +78,11 @@ FROM (SELECT item_id, {parse_published_sql('published')} AS ts FROM {UNIQUE_ITEM
 
 
 def trailing_window(items: DataFrame, as_of, hours: int = 24) -> DataFrame:
-    parsed = with_published_ts(unique_items(items, ["published"]))
-    return parsed.where(dates.in_trailing_window(F.col("published_ts"), as_of, hours)) \
-        .select("item_id", "published_ts")
+    # Copies of a message are identical, so the window filter runs before the
+    # deduplication and only the window's rows are shuffled.
+    parsed = with_published_ts(items.select("item_id", "published"))
+    return unique_items(parsed.where(dates.in_trailing_window(F.col("published_ts"), as_of, hours))
+                        .select("item_id", "published_ts"))
 
 
 TEST_AS_OF = "2026-11-14T12:00:00Z"
@@ -134,8 +136,8 @@ VALID_URL_SQL = f"SELECT item_id, link, {valid_url_sql('link')} AS is_valid FROM
 
 
 def invalid_link_report(items: DataFrame) -> DataFrame:
-    rows = unique_items(items, ["feed_id", "link"])
-    return rows.where(~urls.is_valid_url(F.col("link"))).select(
+    rows = unique_items(items.select("item_id", "feed_id", "link").where(~urls.is_valid_url(F.col("link"))))
+    return rows.select(
         "item_id", "feed_id", "link",
         F.when(F.col("link").isNull(), F.lit("missing")).otherwise(F.lit("invalid")).alias("problem"))
 
@@ -202,8 +204,10 @@ FROM {UNIQUE_ITEMS_SQL} GROUP BY feed_id
 
 
 def _dated(items: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return with_published_ts(unique_items(items, list(columns) + ["published"])) \
-        .where(F.col("published_ts").isNotNull())
+    """One row per message with a parsable publish date (filtered before the
+    deduplication, which then shuffles fewer rows)."""
+    keep = ["item_id"] + [c for c in columns if c != "item_id"] + ["published"]
+    return unique_items(with_published_ts(items.select(*keep)).where(F.col("published_ts").isNotNull()))
 
 
 def _log_bucket(v):
@@ -438,8 +442,8 @@ def run_distinct_authors_approx(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def last_paragraph(items: DataFrame) -> DataFrame:
-    rows = unique_items(items, ["content"]).withColumn("value", first_content(F.col("content")))
-    rows = rows.where(F.col("content").isNotNull() & (F.size("content") > 0))
+    rows = items.select("item_id", "content").where(F.col("content").isNotNull() & (F.size("content") > 0))
+    rows = unique_items(rows).withColumn("value", first_content(F.col("content")))
     return rows.select("item_id", html.last_paragraph(F.col("value")).alias("last_paragraph"))
 
 

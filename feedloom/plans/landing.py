@@ -127,12 +127,13 @@ def fresh_clean_articles(items: DataFrame, as_of=TEST_AS_OF, zone: str = dates.D
     """Cleaned messages with real content; with ``as_of``, only those published in
     the 24 hours up to it. ``dedupe`` keeps one row per ``item_id`` (a stream
     deduplicates upstream instead)."""
-    rows = items.select("item_id", "feed_id", "published", "title", "content")
-    if dedupe:
-        rows = unique_items(rows)
-    rows = rows.withColumn("published_ts", dates.parse_published(F.col("published")))
+    rows = items.select("item_id", "feed_id", "published", "title", "content") \
+        .withColumn("published_ts", dates.parse_published(F.col("published")))
     if as_of is not None:
         rows = rows.where(dates.in_trailing_window(F.col("published_ts"), as_of))
+    if dedupe:
+        # Copies are identical, so filtering first shuffles only the window's rows.
+        rows = unique_items(rows)
     out = rows.select(
         "item_id", "feed_id", "published_ts",
         dates.localize(F.col("published_ts"), zone).alias("local_published"),
