@@ -37,14 +37,17 @@ def shingle_hashes(body, size: int = SHINGLE_WORDS):
     return F.array_distinct(F.transform(shingles, lambda sh: F.xxhash64(sh)))
 
 
-def minhash_signature(hashes, num_hashes: int):
-    """``num_hashes`` minimum hashes, each under its own seeded hash function.
+def minhash_signatures(shingled: DataFrame, num_hashes: int, key: str = "table_id") -> DataFrame:
+    """``key, sig``: ``num_hashes`` minimum hashes per document, each under its own
+    seeded hash function.
 
-    ``hashes`` should be a stored column: a lambda that refers to an expression
-    recomputes it for every element.
+    The shingle hashes are exploded and reduced by one grouped aggregation with
+    one ``min`` per hash function, which runs in generated code with partial
+    aggregation, rather than as nested lambdas over arrays.
     """
-    return F.transform(F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-                       lambda i: F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, i))))
+    rows = shingled.select(key, F.explode("h").alias("x"))
+    mins = [F.min(F.xxhash64(F.col("x"), F.lit(i))) for i in range(num_hashes)]
+    return rows.groupBy(key).agg(F.array(*mins).alias("sig"))
 
 
 def near_duplicates(docs: DataFrame, folder: str, threshold: float = 0.5, bands: int = 20,
@@ -58,7 +61,7 @@ def near_duplicates(docs: DataFrame, folder: str, threshold: float = 0.5, bands:
     docs.select("table_id", "url", shingle_hashes(F.col("body")).alias("h")) \
         .write.mode("overwrite").parquet(f"{folder}/shingles")
     shingled = spark.read.parquet(f"{folder}/shingles")
-    sig = shingled.select("table_id", minhash_signature(F.col("h"), bands * rows_per_band).alias("sig"))
+    sig = minhash_signatures(shingled, bands * rows_per_band)
     banded = sig.select(
         "table_id",
         F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
