@@ -187,7 +187,10 @@ def merge_into_store(store: DataFrame, batch: DataFrame) -> DataFrame:
     store_key = F.struct(F.col("s.last_seen"), F.col("s.table_id"))
     batch_key = F.struct(F.col("b.l.extraction_date"), F.col("b.l.table_id"))
     batch_wins = F.col("s.url").isNull() | (F.col("b.url").isNotNull() & (batch_key > store_key))
-    pick = lambda bc, sc: F.when(batch_wins, F.col(bc)).otherwise(F.col(sc))
+
+    def pick(batch_col, store_col):
+        return F.when(batch_wins, F.col(batch_col)).otherwise(F.col(store_col))
+
     keys = F.array_union(F.coalesce("s.version_keys", F.array().cast("array<string>")),
                          F.coalesce("b.version_keys", F.array().cast("array<string>")))
     return joined.select(

@@ -174,7 +174,10 @@ SELECT feed_id, {published_style_sql('published')} AS style, count(*) AS n FROM
 def missing_field_profile(items: DataFrame) -> DataFrame:
     rows = unique_items(items, ["feed_id", "published", "author", "link", "title", "content"])
     value = first_content(F.col("content"))
-    flag = lambda cond: F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    def flag(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
     return rows.groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("items"),
         flag(F.col("published").isNull()).alias("no_published"),

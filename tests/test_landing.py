@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feedloom.plans import ingest, landing
 from feedloom.session import run_dir
-from feedloom.sources import landing as sink
 from feedloom.sources.tables import Tables
 
 ROW = "extraction_date date, published_date timestamp, url string, author string, title string, content string"
@@ -22,6 +21,7 @@ def ts(*a):
 
 
 def test_null_required_column_fails_whole_batch(spark):
+    # Made-up landing rows; the second lacks an author.
     rows = [(dt.date(2026, 1, 2), ts(2026, 1, 2), "https://a.example/1", "x", "t", None),
             (dt.date(2026, 1, 2), ts(2026, 1, 2), "https://a.example/2", None, "t", "c")]
     with pytest.raises(Exception):
@@ -29,6 +29,7 @@ def test_null_required_column_fails_whole_batch(spark):
 
 
 def test_ids_unique_above_max_and_ordered_by_date(spark):
+    # Made-up landing rows spread over five dates and seven partitions.
     rows = [(dt.date(2026, 1, 1 + (i % 5)), ts(2026, 1, 1), f"https://a.example/{i}", "a", "t", "c")
             for i in range(200)]
     df = spark.createDataFrame(rows, ROW).repartition(7)
