@@ -105,9 +105,9 @@ FROM v JOIN k USING (table_id) GROUP BY annotator
 
 # ---------------------------------------------------------------- classifier
 
-def holdout_flag(table_id, seed: int = 7, fraction_denominator: int = 5):
-    """A fixed pseudo-random fifth of articles, chosen by a hash of the id."""
-    return F.pmod(F.xxhash64(table_id, F.lit(seed)), F.lit(fraction_denominator)) == 0
+def holdout_flag(seed: int = 7, fraction: float = 0.2):
+    """True for a random ``fraction`` of rows; materialise the result before reuse."""
+    return F.rand(seed) < F.lit(fraction)
 
 
 def classifier_text(landed: DataFrame, limit: int = CLASSIFIER_TOKENS) -> DataFrame:
@@ -149,7 +149,9 @@ def classify_emotions(landed: DataFrame, labels: DataFrame, seed: int = 7) -> Da
     # The truncated text feeds several fits and a scoring pass: compute it once.
     docs = classifier_text(landed).checkpoint()
     targets = consensus(labels).select("table_id", F.col("label").alias("label_name"))
-    labelled = docs.join(targets, "table_id").withColumn("holdout", holdout_flag(F.col("table_id"), seed))
+    # The random hold-out is drawn once and stored, so training and evaluation
+    # see the same split.
+    labelled = docs.join(targets, "table_id").withColumn("holdout", holdout_flag(seed)).checkpoint()
     train = labelled.where(~F.col("holdout"))
     model = train_emotion_model(train)
     names = model.stages[0].labels

@@ -11,6 +11,8 @@ from feedloom.operators.articles import latest_batch
 from feedloom.operators.entries import TEST_AS_OF, first_content, unique_items
 from feedloom.session import run_dir
 from feedloom.sources import landing
+from feedloom.operators.sql_fragments import (UNIQUE_ITEMS_SQL, clean_content_sql, clean_title_sql,
+                                              parse_published_sql)
 from feedloom.sources.tables import LANDING_COLUMNS, Tables
 
 BATCH_COLUMNS = [c for c in LANDING_COLUMNS if c != "table_id"]
@@ -122,6 +124,13 @@ def run_landing_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_projection(Tables(spark, tables_dir).feed_items)
 
 
+LANDING_PROJECTION_SQL = f"""
+SELECT item_id, DATE '2026-11-14' AS extraction_date, {parse_published_sql('published')} AS published_date,
+       link AS url, author, title, content[1].value AS content
+FROM {UNIQUE_ITEMS_SQL}
+"""
+
+
 def fresh_clean_articles(items: DataFrame, as_of=TEST_AS_OF, zone: str = dates.DEFAULT_ZONE,
                          dedupe: bool = True) -> DataFrame:
     """Cleaned messages with real content; with ``as_of``, only those published in
@@ -146,3 +155,14 @@ def run_fresh_clean_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages of the last 24 hours with real content, clean titles and local times."""
     return fresh_clean_articles(Tables(spark, tables_dir).feed_items)
 
+
+FRESH_CLEAN_ARTICLES_SQL = f"""
+SELECT * FROM (
+  SELECT item_id, feed_id, ts AS published_ts,
+         strftime(timezone('America/New_York', ts), '%Y-%m-%d %H:%M:%S') AS local_published,
+         {clean_title_sql('title')} AS cleaned_title, {clean_content_sql('content[1].value')} AS cleaned_content
+  FROM (SELECT *, {parse_published_sql('published')} AS ts FROM {UNIQUE_ITEMS_SQL})
+  WHERE ts BETWEEN TIMESTAMPTZ '2026-11-13 12:00:00+00' AND TIMESTAMPTZ '2026-11-14 12:00:00+00')
+WHERE cleaned_content IS NOT NULL AND cleaned_content <> ''
+"""
+

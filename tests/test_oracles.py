@@ -46,6 +46,7 @@ PAIRS = [
     (emotions.run_emotion_label_consensus, emotions.EMOTION_CONSENSUS_SQL),
     (emotions.run_annotator_agreement, emotions.ANNOTATOR_AGREEMENT_SQL),
     (landing.run_table_query, articles.LATEST_BATCH_SQL),
+    (landing.run_landing_projection, landing.LANDING_PROJECTION_SQL),
 ]
 
 
@@ -63,3 +64,7 @@ def test_matches_duckdb(spark, job, sql, folder):
 def test_latest_entry_per_feed(spark, sf_dir):
     # Copies of one message are identical here, so any copy gives the same row.
     assert_same(entries.run_latest_entry_per_feed(spark, sf_dir), entries.LATEST_ENTRY_PER_FEED_SQL, sf_dir)
+
+
+def test_fresh_clean_articles(spark, sf_dir):
+    assert_same(landing.run_fresh_clean_articles(spark, sf_dir), landing.FRESH_CLEAN_ARTICLES_SQL, sf_dir)
