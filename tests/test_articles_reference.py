@@ -1,0 +1,60 @@
+"""Version history, token quantiles and distinct-author estimates against direct computation."""
+
+import math
+from collections import defaultdict
+
+import duckdb
+
+from feedloom.operators import articles, entries, terms
+from tests.oracle import assert_same
+
+
+def test_article_versions(spark, sf_dir):
+    rows = duckdb.sql(f"""SELECT url, extraction_date, table_id, title, content FROM '{sf_dir}/landed_articles.parquet'
+                          WHERE url <> 'Unknown link' ORDER BY url, extraction_date, table_id""").fetchall()
+    by_url = defaultdict(list)
+    for r in rows:
+        by_url[r[0]].append(r)
+    want = set()
+    for url, rs in by_url.items():
+        starts = [r for i, r in enumerate(rs) if i == 0 or (r[3], r[4]) != (rs[i - 1][3], rs[i - 1][4])]
+        for v, r in enumerate(starts, 1):
+            nxt = starts[v][1] if v < len(starts) else None
+            want.add((url, v, r[2], r[3], r[4], r[1], nxt, v == len(starts)))
+    got = {tuple(r) for r in articles.run_article_versions(spark, sf_dir).collect()}
+    assert got == want
+
+
+def test_token_quantiles_within_rank_error(spark, sf_dir):
+    counts = defaultdict(list)
+    tc = terms.run_token_count(spark, sf_dir).join(
+        articles.populated(articles.Tables(spark, sf_dir).landed_articles).select("table_id", "extraction_date"),
+        "table_id")
+    for r in tc.collect():
+        counts[r.extraction_date].append(r.n_tokens)
+    for r in terms.run_token_count_quantiles(spark, sf_dir).collect():
+        values = sorted(counts[r.extraction_date])
+        n = len(values)
+        assert r.n == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_distinct_authors_within_error(spark, sf_dir):
+    from pyspark.sql import functions as F
+    from feedloom.functions import dates
+    items = entries.unique_items(entries.Tables(spark, sf_dir).feed_items)
+    dated = items.withColumn("ts", dates.parse_published(F.col("published"))) \
+        .where("ts IS NOT NULL AND author IS NOT NULL")
+    truth = {(r.feed_id, r.day): r.n for r in dated.groupBy(
+        "feed_id", dates.local_date(F.col("ts")).alias("day")).agg(F.countDistinct("author").alias("n")).collect()}
+    got = {(r.feed_id, r.day): r.authors for r in entries.run_distinct_authors_approx(spark, sf_dir).collect()}
+    assert set(got) == set(truth)
+    errors = [abs(got[k] - truth[k]) / truth[k] for k in truth]
+    assert max(errors) <= 0.15 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_top_terms(spark, sf_dir):
+    assert_same(terms.run_top_terms_approx(spark, sf_dir), terms.TOP_TERMS_SQL, sf_dir)
