@@ -1,6 +1,6 @@
-"""SQL text shared by the DuckDB reference queries of the operators.
+"""SQL text shared by the DuckDB statements of the operators.
 
-These reference queries restate what an operator returns in plain SQL over the
+These statements restate what an operator returns in plain SQL over the
 stored tables, so tests can compare the Spark job against an independent engine.
 """
 

@@ -3,7 +3,7 @@
 import duckdb
 
 from feedloom.operators import entries, pages
-from tests import reference_html
+from tests import html_rules
 
 
 def cached_pages(sf_dir):
@@ -14,8 +14,8 @@ def cached_pages(sf_dir):
 
 
 def test_page_text_and_title(spark, sf_dir):
-    expected_text = {u: reference_html.page_text(h) for u, h in cached_pages(sf_dir)}
-    expected_title = {u: reference_html.page_title(u, h) for u, h in cached_pages(sf_dir)}
+    expected_text = {u: html_rules.page_text(h) for u, h in cached_pages(sf_dir)}
+    expected_title = {u: html_rules.page_title(u, h) for u, h in cached_pages(sf_dir)}
     got_text = {r.url: r.page_text for r in pages.run_page_text(spark, sf_dir).collect()}
     got_title = {r.url: r.page_title for r in pages.run_page_title(spark, sf_dir).collect()}
     assert got_text == expected_text
@@ -27,6 +27,6 @@ def test_last_paragraph(spark, sf_dir):
         SELECT DISTINCT ON (item_id) item_id, content[1].value AS v
         FROM '{sf_dir}/feed_items.parquet' WHERE content IS NOT NULL AND len(content) > 0
     """).fetchall()
-    expected = {i: ("" if v is None else reference_html.last_paragraph(v)) for i, v in rows}
+    expected = {i: ("" if v is None else html_rules.last_paragraph(v)) for i, v in rows}
     got = {r.item_id: r.last_paragraph for r in entries.run_last_paragraph(spark, sf_dir).collect()}
     assert got == expected
