@@ -179,10 +179,16 @@ def merge_into_store(store: DataFrame, batch: DataFrame) -> DataFrame:
 
     New URLs are inserted, known ones updated. The store keeps the hash set of
     each URL's (title, content) versions, so re-applying a batch leaves the
-    store unchanged.
+    store unchanged. Only store rows whose URL is in the batch take part in the
+    join; the rest pass through an anti-join against the batch's URLs, which
+    adaptive execution broadcasts when the batch is small, so the bulk of the
+    store is not shuffled.
     """
-    b = _batch_summary(batch).alias("b")
-    s = store.alias("s")
+    summary = _batch_summary(batch)
+    urls_in_batch = summary.select("url")
+    untouched = store.join(urls_in_batch, "url", "left_anti")
+    b = summary.alias("b")
+    s = store.join(urls_in_batch, "url", "left_semi").alias("s")
     joined = s.join(b, F.col("s.url") == F.col("b.url"), "full_outer")
     store_key = F.struct(F.col("s.last_seen"), F.col("s.table_id"))
     batch_key = F.struct(F.col("b.l.extraction_date"), F.col("b.l.table_id"))
@@ -193,7 +199,7 @@ def merge_into_store(store: DataFrame, batch: DataFrame) -> DataFrame:
 
     keys = F.array_union(F.coalesce("s.version_keys", F.array().cast("array<string>")),
                          F.coalesce("b.version_keys", F.array().cast("array<string>")))
-    return joined.select(
+    merged = joined.select(
         F.coalesce("s.url", "b.url").alias("url"),
         pick("b.l.table_id", "s.table_id").alias("table_id"),
         pick("b.l.published_date", "s.published_date").alias("published_date"),
@@ -204,13 +210,13 @@ def merge_into_store(store: DataFrame, batch: DataFrame) -> DataFrame:
         F.greatest("s.last_seen", "b.last_seen").alias("last_seen"),
         F.size(keys).cast("long").alias("versions"),
         keys.alias("version_keys"))
+    return untouched.unionByName(merged)
 
 
-def write_store(store: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write the store hash-partitioned and sorted by URL, so lookups and later
-    merges on URL find one file per key range."""
-    n = partitions or store.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    store.repartition(int(n), "url").sortWithinPartitions("url").write.mode("overwrite").parquet(path)
+def write_store(store: DataFrame, path: str) -> None:
+    """Write the store with each file sorted by URL (a local sort, no shuffle), so
+    Parquet min/max statistics let URL lookups skip most files."""
+    store.sortWithinPartitions("url").write.mode("overwrite").parquet(path)
 
 
 def upsert_articles(spark: SparkSession, landed: DataFrame, folder: str) -> DataFrame:
