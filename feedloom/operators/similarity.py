@@ -22,19 +22,26 @@ from feedloom.sources.tables import Tables
 SHINGLE_WORDS = 5
 
 
-def shingle_hashes(body, size: int = SHINGLE_WORDS):
-    """Distinct 64-bit hashes of the ``size``-word shingles of a body.
+def _words(body):
+    return F.split(F.regexp_replace(F.lower(body), r"(?U)^\s+|\s+\z", ""), r"(?U)\s+")
+
+
+def shingle_table(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
+    """``table_id, url, h``: the sorted distinct 64-bit hashes of each body's
+    ``size``-word shingles.
 
     Words are the lower-cased body split on white space; a body of fewer than
-    ``size`` words is one shingle. Shingles are built by zipping ``size``
-    shifted slices of the word array, so no lambda re-reads the whole array.
+    ``size`` words is one shingle. ``size`` shifted slices of the word array are
+    zipped and exploded, so each shingle is hashed by generated code, and the
+    hashes are gathered back per article.
     """
-    words = F.split(F.regexp_replace(F.lower(body), r"(?U)^\s+|\s+\z", ""), r"(?U)\s+")
-    count = F.greatest(F.size(words) - F.lit(size - 1), F.lit(1))
-    shifted = [F.slice(words, k + 1, count).alias(f"w{k}") for k in range(size)]
-    zipped = F.arrays_zip(*shifted)
-    shingles = F.transform(zipped, lambda z: F.concat_ws(" ", *[z[f"w{k}"] for k in range(size)]))
-    return F.array_distinct(F.transform(shingles, lambda sh: F.xxhash64(sh)))
+    w = docs.select("table_id", "url", _words(F.col("body")).alias("w"))
+    count = F.greatest(F.size("w") - F.lit(size - 1), F.lit(1))
+    zipped = F.arrays_zip(*[F.slice("w", k + 1, count).alias(f"w{k}") for k in range(size)])
+    rows = w.select("table_id", "url", F.explode(zipped).alias("z")) \
+        .select("table_id", "url",
+                F.xxhash64(F.concat_ws(" ", *[F.col(f"z.w{k}") for k in range(size)])).alias("x"))
+    return rows.groupBy("table_id", "url").agg(F.array_sort(F.collect_set("x")).alias("h"))
 
 
 def minhash_signatures(shingled: DataFrame, num_hashes: int, key: str = "table_id") -> DataFrame:
@@ -58,8 +65,7 @@ def near_duplicates(docs: DataFrame, folder: str, threshold: float = 0.5, bands:
     ``folder`` once; signatures and exact scores both read them.
     """
     spark = docs.sparkSession
-    docs.select("table_id", "url", shingle_hashes(F.col("body")).alias("h")) \
-        .write.mode("overwrite").parquet(f"{folder}/shingles")
+    shingle_table(docs).write.mode("overwrite").parquet(f"{folder}/shingles")
     shingled = spark.read.parquet(f"{folder}/shingles")
     sig = minhash_signatures(shingled, bands * rows_per_band)
     banded = sig.select(
