@@ -134,10 +134,12 @@ def seeded_keywords(articles: DataFrame, column: str = "cleaned_content", top: i
     blended = _unit(blended, ["table_id"])
     stop = _stop_array()
     cands = grams.where(~F.array_contains(stop, F.col("word")) & F.col("word").rlike(r"^\D"))
-    cand_vec = cands.groupBy("table_id", "word", "dim").agg(F.count(F.lit(1)).cast("double").alias("v"))
-    cand_vec = _unit(cand_vec, ["table_id", "word"])
+    cand_vec = cands.groupBy("table_id", "word", "dim").agg(F.count(F.lit(1)).cast("double").alias("c"))
+    # Every dimension of a candidate word is also one of its article's, so one
+    # join and one grouped sum give both the dot product and the word's norm.
     scores = cand_vec.join(blended.withColumnRenamed("v", "d"), ["table_id", "dim"]) \
-        .groupBy("table_id", "word").agg(F.round(F.sum(F.col("v") * F.col("d")), 4).alias("score"))
+        .groupBy("table_id", "word").agg(
+            F.round(F.sum(F.col("c") * F.col("d")) / F.sqrt(F.sum(F.col("c") * F.col("c"))), 4).alias("score"))
     w = Window.partitionBy("table_id").orderBy(F.desc("score"), F.asc("word"))
     return scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top) \
         .select("table_id", F.col("rank").cast("int").alias("rank"), F.col("word").alias("keyword"), "score")
