@@ -320,6 +320,23 @@ def run_article_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return article_versions(spark, landed, run_dir(spark, "article-history"))
 
 
+ARTICLE_VERSIONS_SQL = """
+WITH o AS (
+  SELECT *, CASE WHEN lag(to_json([title, content])) OVER w IS NULL
+                   OR lag(to_json([title, content])) OVER w <> to_json([title, content]) THEN 1 ELSE 0 END AS starts
+  FROM landed_articles WHERE url <> 'Unknown link'
+  WINDOW w AS (PARTITION BY url ORDER BY extraction_date, table_id)),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY url ORDER BY extraction_date, table_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version FROM o),
+v AS (SELECT url, CAST(version AS INTEGER) AS version, table_id, title, content, extraction_date AS valid_from
+      FROM s WHERE starts = 1)
+SELECT url, version, table_id, title, content, valid_from,
+       lead(valid_from) OVER (PARTITION BY url ORDER BY version) AS valid_to,
+       lead(version) OVER (PARTITION BY url ORDER BY version) IS NULL AS is_current
+FROM v
+"""
+
+
 # ---------------------------------------------------------------- per-batch profiles
 
 def daily_site_volume(landed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from feedloom.operators import articles, emotions, entries, pages, replies, terms
+from feedloom.operators import articles, emotions, entries, feeds, pages, replies, terms
 from feedloom.plans import landing
 from tests.oracle import assert_same
 
@@ -46,6 +46,8 @@ PAIRS = [
     (emotions.run_emotion_label_consensus, emotions.EMOTION_CONSENSUS_SQL),
     (emotions.run_annotator_agreement, emotions.ANNOTATOR_AGREEMENT_SQL),
     (landing.run_table_query, articles.LATEST_BATCH_SQL),
+    (feeds.run_feed_list_check, feeds.FEED_LIST_CHECK_SQL),
+    (articles.run_article_versions, articles.ARTICLE_VERSIONS_SQL),
     (landing.run_landing_projection, landing.LANDING_PROJECTION_SQL),
 ]
 
