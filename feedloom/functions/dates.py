@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 DEFAULT_ZONE = "America/New_York"
 
 _OFFSET = r"(Z|[+-]\d{2}:?\d{2})"
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})" + _OFFSET + r"$"
+ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})" + _OFFSET + r"\z"
 _RFC_HEAD = r"^(?i:mon|tue|wed|thu|fri|sat|sun), (\d{2}) ([A-Za-z]{3}) (\d{4}) (\d{2}):(\d{2})"
-RFC822_PATTERN = _RFC_HEAD + r":(\d{2}) " + _OFFSET + r"$"
-RFC822_SHORT_PATTERN = _RFC_HEAD + r" " + _OFFSET + r"$"
+RFC822_PATTERN = _RFC_HEAD + r":(\d{2}) " + _OFFSET + r"\z"
+RFC822_SHORT_PATTERN = _RFC_HEAD + r" " + _OFFSET + r"\z"
 
 # English month abbreviations, three letters each, in calendar order.
 _MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"

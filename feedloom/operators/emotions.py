@@ -116,14 +116,15 @@ def classifier_text(landed: DataFrame, limit: int = CLASSIFIER_TOKENS) -> DataFr
         tokens.truncate_to_tokens(F.col("cleaned_content"), limit).alias("text"))
 
 
-def train_emotion_model(train: DataFrame, top_features: int = 100, reg: float = 0.01):
+def train_emotion_model(train: DataFrame, top_features: int = 100, reg: float = 0.01, vocabulary: int = 1 << 18):
     """Fit tokens -> binary term counts -> chi-squared selection -> multinomial
     logistic regression.
 
     Emotion cues are a few rare words among many common ones; keeping only the
     terms most associated with the labels stops the common words from drowning
     them. An article without any selected term falls to the intercepts, i.e.
-    the prior of the labels.
+    the prior of the labels. ``vocabulary`` bounds the number of distinct terms,
+    the most frequent first.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -133,7 +134,8 @@ def train_emotion_model(train: DataFrame, top_features: int = 100, reg: float =
     indexer = StringIndexer(inputCol="label_name", outputCol="label", stringOrderType="alphabetAsc")
     tok = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False,
                          toLowercase=True)
-    counts = CountVectorizer(inputCol="words", outputCol="tf", minDF=2.0, binary=True)
+    counts = CountVectorizer(inputCol="words", outputCol="tf", minDF=2.0, binary=True,
+                             vocabSize=vocabulary)
     select = UnivariateFeatureSelector(featuresCol="tf", outputCol="features", labelCol="label",
                                        selectionMode="numTopFeatures") \
         .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(top_features)

@@ -8,17 +8,18 @@ remote model can be called with batched requests and a local one loaded once
 per worker. Replies are stored before use, so a retried task does not call the
 model again for data already written.
 
-The default backend is :class:`LeadSentences`, a deterministic extractive
-stand-in that returns the leading sentences of the text in the prompt. It makes
-the dataflow testable offline; it is not a language model and its summaries
-are not those of one.
+The default backend is :class:`KeySentences`, a deterministic extractive stand-in
+that weighs every sentence of the text in the prompt. It makes the dataflow
+testable offline; it is not a language model and its summaries are not those of one.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,24 +38,26 @@ TEXT_MARK = "\n<<<\n"
 END_MARK = "\n>>>\n"
 
 # Prompt templates; the text to summarise sits between the two marks.
-ARTICLE_PROMPT = ("You summarise local news articles and forum posts. Write a summary of "
-                  "250 to 300 words of the main points of the following piece of content. "
-                  "Reply with a JSON object holding one string field, summary." + TEXT_MARK
-                  + "{text}" + END_MARK)
-MAP_PROMPT = ("The following is a set of documents. Identify the main themes across them and "
-              "summarise those themes. Reply with a JSON object holding one string field, summary."
-              + TEXT_MARK + "{text}" + END_MARK)
-REDUCE_PROMPT = ("The following is a set of summaries. Distil them into a final, consolidated "
-                 "summary of the main themes. Reply with a JSON object holding one string field, "
-                 "summary." + TEXT_MARK + "{text}" + END_MARK)
+REPLY_FORMAT = ' Reply with JSON and nothing else: {"summary": "..."}.' + TEXT_MARK + "{text}" + END_MARK
+ARTICLE_PROMPT = ("Below is a story from a local news site or a thread from a town forum. Tell someone who will not "
+                  "read it what happened, to whom, where and when, and what is still open. Keep names, dates and "
+                  "figures as they are, add nothing, and stay under 200 words." + REPLY_FORMAT)
+MAP_PROMPT = ("Below is one part of a long article; other parts are handled separately. Note in up to 100 words the "
+              "facts of this part that a summary of the whole would need: events, people, places, dates, figures."
+              + REPLY_FORMAT)
+REDUCE_PROMPT = ("Below are notes on consecutive parts of one long article, in order. Join them into one account of "
+                 "up to 200 words that covers every part, says each thing once and keeps names, dates and figures."
+                 + REPLY_FORMAT)
 
 COLLAPSE_TOKENS = 3000
-MAX_ROUNDS = 5
 
 
-class LeadSentences:
-    """Extractive stand-in model: the leading sentences of the prompt's text, up to
-    ``max_words`` words, returned as ``{"summary": ...}``."""
+class KeySentences:
+    """Extractive stand-in model: the sentences whose words are most frequent in the whole text.
+
+    They are returned in text order as ``{"summary": ...}``, whole, as many as fit
+    ``max_words``; the best one is always among them.
+    """
 
     def __init__(self, max_words: int = 60):
         self.max_words = max_words
@@ -63,26 +66,25 @@ class LeadSentences:
         return [json.dumps({"summary": self._summary(p)}) for p in prompts]
 
     def _summary(self, prompt: str) -> str:
-        body = prompt
-        if TEXT_MARK in body:
-            body = body.split(TEXT_MARK, 1)[1]
-        if END_MARK in body:
-            body = body.rsplit(END_MARK, 1)[0]
-        words: list[str] = []
-        for sentence in re.split(r"(?<=[.!?])\s+", body.strip()):
-            sw = sentence.split()
-            if words and len(words) + len(sw) > self.max_words:
-                break
-            words.extend(sw[: self.max_words - len(words)])
-            if len(words) >= self.max_words:
-                break
-        return " ".join(words)
+        body = prompt.split(TEXT_MARK, 1)[-1].rsplit(END_MARK, 1)[0]
+        sentences = re.split(r"(?<=[.!?])\s+", body.strip())
+        terms = [[w for w in re.findall(r"\w+", s.lower()) if len(w) > 3] for s in sentences]
+        counts = Counter(w for words in terms for w in words)
+        weight = [sum(counts[w] for w in words) / (len(words) or 1) for words in terms]
+        chosen, room, seen = [], self.max_words, set()
+        for k in sorted(range(len(sentences)), key=lambda k: (-weight[k], k)):
+            length = len(sentences[k].split())
+            if sentences[k] not in seen and (length <= room or not chosen):
+                chosen.append(k)
+                seen.add(sentences[k])
+                room -= length
+        return " ".join(sentences[k] for k in sorted(chosen))
 
 
 def call_model(prompts: DataFrame, backend: Backend | None = None, prompt_col: str = "prompt") -> DataFrame:
     """Adds ``reply`` to every row by calling ``backend`` on Arrow batches of prompts."""
     ship_package()
-    backend = backend or LeadSentences()
+    backend = backend or KeySentences()
     schema = T.StructType(list(prompts.schema.fields) + [T.StructField("reply", T.StringType())])
     names = prompts.columns
 
@@ -133,9 +135,14 @@ def summarize_chunks(chunks: DataFrame, backend: Backend | None = None) -> DataF
 
 def _group_partials(partials: DataFrame, budget: int) -> DataFrame:
     """Greedy in-order packing of each article's partial summaries into groups of
-    at most ``budget`` tokens; returns ``table_id, group_id, texts, fits``."""
+    at most ``budget`` tokens: ``table_id, group_id, text, fits, total, stuck``.
+
+    ``fits`` tells whether all partials of the article fit one group, ``total`` is their
+    number of tokens. An article is ``stuck`` if it does not fit and the round before did
+    not shorten it, or if a single partial exceeds the budget."""
     per_article = partials.groupBy("table_id").agg(
-        F.array_sort(F.collect_list(F.struct("chunk_id", "summary", "n_tokens"))).alias("p"))
+        F.array_sort(F.collect_list(F.struct("chunk_id", "summary", "n_tokens"))).alias("p"),
+        F.max("n_tokens").alias("longest"), F.max("before").alias("before"))
     init = F.struct(F.array().cast("array<int>").alias("ids"), F.lit(-1).alias("gid"),
                     F.lit(0).alias("used"))
 
@@ -145,54 +152,53 @@ def _group_partials(partials: DataFrame, budget: int) -> DataFrame:
         used = F.when(fits, acc["used"] + 1 + x["n_tokens"]).otherwise(x["n_tokens"])
         return F.struct(F.concat(acc["ids"], F.array(gid)).alias("ids"), gid.alias("gid"), used.alias("used"))
 
-    folded = per_article.select("table_id", "p", F.aggregate(F.col("p"), init, step).alias("f"))
     total = F.aggregate(F.col("p.n_tokens"), F.lit(0), lambda a, x: a + x) + F.size("p") - 1
-    exploded = folded.select("table_id", (total <= budget).alias("fits"),
+    folded = per_article.select("table_id", "p", F.aggregate(F.col("p"), init, step).alias("f"),
+                                total.alias("total"), "longest", "before")
+    stuck = (F.col("total") > budget) & ((F.col("longest") > budget) | (F.col("total") >= F.col("before")))
+    exploded = folded.select("table_id", (F.col("total") <= budget).alias("fits"), "total",
+                             F.coalesce(stuck, F.lit(False)).alias("stuck"),
                              F.posexplode(F.arrays_zip(F.col("f.ids").alias("gid"),
                                                        F.col("p.summary").alias("summary"))))
-    return exploded.groupBy("table_id", "fits", F.col("col.gid").alias("group_id")).agg(
+    return exploded.groupBy("table_id", "fits", "total", "stuck", F.col("col.gid").alias("group_id")).agg(
         F.array_sort(F.collect_list(F.struct("pos", F.col("col.summary").alias("summary")))).alias("g")) \
-        .select("table_id", "fits", "group_id", F.array_join(F.col("g.summary"), "\n\n").alias("text"))
+        .select("table_id", "fits", "total", "stuck", "group_id", F.array_join(F.col("g.summary"), "\n\n").alias("text"))
 
 
 def summarize_map_reduce(chunks: DataFrame, folder: str, backend: Backend | None = None,
-                         collapse_tokens: int = COLLAPSE_TOKENS, max_rounds: int = MAX_ROUNDS,
+                         collapse_tokens: int = COLLAPSE_TOKENS,
                          encoding: str = tokens.DEFAULT_ENCODING) -> DataFrame:
     """Map each chunk, collapse partial summaries in groups of up to
     ``collapse_tokens`` round after round, then reduce them to one per article.
 
-    Each round is written to ``folder`` before the next starts. An article whose
-    partials still exceed the budget after ``max_rounds`` is reduced anyway and
-    flagged ``complete = false``.
+    Returns ``table_id, summary, rounds, complete``. Each round is written to ``folder``
+    before the next starts, and rounds go on while they shorten an article. One that a
+    round no longer shortens is never sent to the model over budget: it has
+    ``complete = false`` and a NULL summary.
     """
-    partials = summarize_chunks(chunks, backend) \
-        .withColumn("summary", F.coalesce("summary", F.lit(""))) \
-        .withColumn("n_tokens", tokens.token_count(F.col("summary"), encoding))
-    partials = _persist(partials, folder, "round-0")
-    done: DataFrame | None = None
-    for r in range(1, max_rounds + 1):
-        grouped = _persist(_group_partials(partials, collapse_tokens), folder, f"groups-{r}")
-        ready = grouped.where("fits").select("table_id", "text").withColumn("rounds", F.lit(r - 1))
-        done = ready if done is None else done.unionByName(ready)
-        pending = grouped.where("not fits")
-        if pending.limit(1).count() == 0:
-            partials = None
+    partials = summarize_chunks(chunks, backend).withColumn("before", F.lit(None).cast("int"))
+    rounds, texts = 0, []
+    while True:
+        partials = partials.withColumn("summary", F.coalesce("summary", F.lit("")))
+        partials = _persist(partials.withColumn("n_tokens", tokens.token_count(F.col("summary"), encoding)),
+                            folder, f"round-{rounds}")
+        grouped = _persist(_group_partials(partials, collapse_tokens), folder, f"groups-{rounds}")
+        texts.append(grouped.where("fits OR stuck").select("table_id", F.when(F.col("fits"), F.col("text")).alias("text"))
+                     .distinct().withColumn("rounds", F.lit(rounds)))
+        pending = grouped.where("NOT fits AND NOT stuck")
+        if pending.isEmpty():
             break
-        collapsed = call_model(pending.select("table_id", "group_id",
-                                              _prompt(REDUCE_PROMPT, F.col("text")).alias("prompt")),
-                               backend)
-        partials = _persist(collapsed.select(
-            "table_id", F.col("group_id").alias("chunk_id"),
-            F.coalesce(summary_field(F.col("reply")), F.lit("")).alias("summary"))
-            .withColumn("n_tokens", tokens.token_count(F.col("summary"), encoding)), folder, f"round-{r}")
-    complete = done.withColumn("complete", F.lit(True))
-    if partials is not None:
-        leftover = _group_partials(partials, 1 << 30).select(
-            "table_id", "text", F.lit(max_rounds).alias("rounds"), F.lit(False).alias("complete"))
-        complete = complete.unionByName(leftover)
-    final = call_model(complete.select("table_id", "rounds", "complete",
-                                       _prompt(REDUCE_PROMPT, F.col("text")).alias("prompt")), backend)
-    return final.select("table_id", summary_field(F.col("reply")).alias("summary"), "rounds", "complete")
+        rounds += 1
+        asked = pending.select("table_id", "group_id", F.col("total").alias("before"),
+                               _prompt(REDUCE_PROMPT, F.col("text")).alias("prompt"))
+        partials = call_model(asked, backend).select("table_id", F.col("group_id").alias("chunk_id"),
+                                                     summary_field(F.col("reply")).alias("summary"), "before")
+    ended = reduce(DataFrame.unionByName, texts)
+    final = call_model(ended.where("text IS NOT NULL").withColumn("prompt", _prompt(REDUCE_PROMPT, F.col("text"))), backend)
+    final = final.select("table_id", summary_field(F.col("reply")).alias("summary"), "rounds", F.lit(True).alias("complete"))
+    unfinished = ended.where("text IS NULL").select("table_id", F.lit(None).cast("string").alias("summary"), "rounds",
+                                                    F.lit(False).alias("complete"))
+    return _persist(final.unionByName(unfinished), folder, "final")
 
 
 def summarize_articles(docs: DataFrame, column: str, folder: str, backend: Backend | None = None,
@@ -200,7 +206,8 @@ def summarize_articles(docs: DataFrame, column: str, folder: str, backend: Backe
                        min_words: int = 0) -> DataFrame:
     """Route each article by its token count and summarise it on that route.
 
-    Returns ``table_id, n_tokens, route, summary``.
+    Returns ``table_id, n_tokens, route, summary, complete``; ``complete`` is false where
+    summaries of parts could not be brought within the budget.
     """
     counted = _persist(docs.select("table_id", column)
                        .withColumn("n_tokens", tokens.token_count(F.col(column)))
@@ -208,8 +215,9 @@ def summarize_articles(docs: DataFrame, column: str, folder: str, backend: Backe
                        folder, "routed")
     chunked = _persist(article_chunks(counted, column).join(counted.select("table_id", "route"), "table_id"),
                        folder, "chunks")
-    short = summarize_single_pass(chunked.where("route = 'stuff'"), backend, min_words)
+    short = _persist(summarize_single_pass(chunked.where("route = 'stuff'"), backend, min_words)
+                     .withColumn("complete", F.lit(True)), folder, "one-pass")
     long_ = summarize_map_reduce(chunked.where("route = 'map_reduce'"), f"{folder}/map-reduce", backend) \
-        .select("table_id", "summary")
+        .select("table_id", "summary", "complete")
     return counted.select("table_id", "n_tokens", "route") \
         .join(short.unionByName(long_), "table_id", "left")

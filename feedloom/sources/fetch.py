@@ -47,7 +47,7 @@ class HttpFetcher:
             except urllib.error.HTTPError as exc:
                 out.append((int(exc.code), None, f"HTTP {exc.code}"))
             except Exception as exc:  # network failure, bad URL, timeout
-                out.append((None, None, f"{type(exc).__name__}: {exc}"[:500]))
+                out.append((None, None, f"{type(exc).__name__}: {exc}"))
             if self.pause:
                 time.sleep(self.pause)
         return out

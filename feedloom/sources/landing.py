@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from feedloom.sources.tables import LANDING_COLUMNS
+from feedloom.sources.staging import read_or_empty
+from feedloom.sources.tables import LANDING_COLUMNS, SCHEMAS
 
 REQUIRED = ("extraction_date", "published_date", "url", "author", "title")
 RUN_COLUMN = "ingest_run"
@@ -62,11 +64,8 @@ def stage(batch: DataFrame, path: str) -> DataFrame:
 
 
 def table_max_id(spark: SparkSession, path: str) -> int:
-    try:
-        value = spark.read.parquet(path).select(F.max("table_id")).first()[0]
-    except Exception:  # no table yet
-        return 0
-    return int(value or 0)
+    """Largest id of the landing table; 0 before anything is written."""
+    return int(read_landing(spark, path).select(F.max("table_id")).first()[0] or 0)
 
 
 def append(batch: DataFrame, table_path: str) -> None:
@@ -87,31 +86,20 @@ def replace_partitions(batch: DataFrame, table_path: str) -> None:
 def read_landing(spark: SparkSession, table_path: str, with_run: bool = True) -> DataFrame:
     """The landing table at ``table_path`` with its declared schema; empty when
     nothing has been written there yet."""
-    from pyspark.sql import types as T
-    from feedloom.sources.tables import SCHEMAS
     schema = SCHEMAS["landed_articles"]
     if with_run:
         schema = T.StructType(list(schema.fields) + [T.StructField(RUN_COLUMN, T.StringType())])
-    try:
-        return spark.read.schema(schema).parquet(table_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def load_initial(landed: DataFrame, table_path: str, run: str | None = "initial") -> None:
-    """Write existing landing rows as the table's first run (or, with ``run``
-    None, partitioned by date alone)."""
-    if run is None:
-        landed.select(*LANDING_COLUMNS).write.mode("overwrite").partitionBy("extraction_date") \
-            .parquet(table_path)
-        return
+    return read_or_empty(spark, table_path, schema)
+
+
+def load_initial(landed: DataFrame, table_path: str, run: str = "initial") -> None:
+    """Write existing landing rows as the table's first run."""
     landed.withColumn(RUN_COLUMN, F.lit(run)).select(*LANDING_COLUMNS, RUN_COLUMN) \
         .write.mode("overwrite").partitionBy("extraction_date", RUN_COLUMN).parquet(table_path)
 
 
-def replace_day(rows: DataFrame, table_path: str, day) -> None:
-    """Swap the whole ``extraction_date = day`` partition for ``rows``."""
-    replace_partitions(rows.where(F.col("extraction_date") == F.lit(day)).select(*LANDING_COLUMNS),
-                       table_path)
+def replace_day(rows: DataFrame, table_path: str, day, run: str = "replaced") -> None:
+    """Swap all runs of ``extraction_date = day`` for ``rows``, stored as one run in the same layout."""
+    rows.where(F.col("extraction_date") == F.lit(day)).withColumn(RUN_COLUMN, F.lit(run)) \
+        .select(*[c for c in LANDING_COLUMNS if c != "extraction_date"], RUN_COLUMN) \
+        .write.mode("overwrite").partitionBy(RUN_COLUMN).parquet(f"{table_path}/extraction_date={day}")

@@ -110,7 +110,8 @@ class Tables:
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table's files as a streaming source; new files are picked up as they land."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-            .parquet(tables_dir))
+    """A table's files as a streaming source; new files are picked up as they land.
+
+    The table is a single file or a folder of part files. The pattern matches either.
+    """
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{table_path(tables_dir, name)}*")

@@ -17,7 +17,7 @@ def chunk_rows(spark, n_articles=3, n_chunks=6):
 def test_single_pass_one_row_per_article(spark):
     out = summarize.summarize_single_pass(chunk_rows(spark)).collect()
     assert sorted(r.table_id for r in out) == [0, 1, 2]
-    assert all(r.summary.startswith(f"Article {r.table_id} chunk 0") for r in out)
+    assert all(f"Article {r.table_id} chunk" in r.summary for r in out)
 
 
 def test_min_words_skips_model(spark):
@@ -27,7 +27,7 @@ def test_min_words_skips_model(spark):
 
 def test_map_reduce_collapses_in_rounds(spark):
     out = summarize.summarize_map_reduce(chunk_rows(spark), run_dir(spark, "t-mr"),
-                                         backend=summarize.LeadSentences(max_words=6),
+                                         backend=summarize.KeySentences(max_words=6),
                                          collapse_tokens=30).collect()
     assert sorted(r.table_id for r in out) == [0, 1, 2]
     assert all(r.complete and r.rounds >= 1 and r.summary for r in out)
@@ -40,10 +40,23 @@ class Echo:
         return [json.dumps({"summary": p.split(summarize.TEXT_MARK, 1)[-1]}) for p in prompts]
 
 
-def test_non_shrinking_backend_stops_at_round_cap(spark):
+def test_article_that_stops_shrinking_is_flagged_and_never_sent_over_budget(spark):
     out = summarize.summarize_map_reduce(chunk_rows(spark, 1, 8), run_dir(spark, "t-cap"), backend=Echo(),
-                                         collapse_tokens=40, max_rounds=2).collect()
-    assert [(r.table_id, r.complete, r.rounds) for r in out] == [(0, False, 2)]
+                                         collapse_tokens=40).collect()
+    assert [(r.table_id, r.complete, r.summary) for r in out] == [(0, False, None)]
+
+
+KEY = "The council approved the harbour bridge after the harbour bridge inquiry."
+
+
+def test_key_sentence_at_the_end_is_found_on_both_routes(spark):
+    # A made-up article whose last sentence holds the words that run through it.
+    topics = ["council", "harbour", "bridge"]
+    body = " ".join(f"Resident{i} wrote{i} letters{i} about{i} {topics[i % 3]} matters{i}." for i in range(300))
+    docs = spark.createDataFrame([(1, f"{body} {KEY}")], "table_id long, body string")
+    for limit, route in ((10 ** 6, "stuff"), (500, "map_reduce")):
+        out = summarize.summarize_articles(docs, "body", run_dir(spark, "t-key"), limit=limit).collect()
+        assert [(r.route, r.complete, KEY in r.summary) for r in out] == [(route, True, True)]
 
 
 def test_route_boundary(spark):
