@@ -81,6 +81,14 @@ class KeySentences:
         return " ".join(sentences[k] for k in sorted(chosen))
 
 
+class CaseNumbers:
+    """A backend that reports which case numbers (such as BW-4127) a text names, in ascending order."""
+
+    def __call__(self, prompts: list[str]) -> list[str]:
+        bodies = [p.split(TEXT_MARK, 1)[-1].rsplit(END_MARK, 1)[0] for p in prompts]
+        return [json.dumps({"summary": " ".join(sorted(set(re.findall(r"[A-Z]{2}-[0-9]{4}", b))))}) for b in bodies]
+
+
 def call_model(prompts: DataFrame, backend: Backend | None = None, prompt_col: str = "prompt") -> DataFrame:
     """Adds ``reply`` to every row by calling ``backend`` on Arrow batches of prompts."""
     ship_package()

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions import tokens
+from feedloom.functions import text, tokens
 from feedloom.operators import emotions, enrich, summarize
 from feedloom.operators.articles import clean_latest_batch, populated
 from feedloom.operators.chunks import article_chunks
@@ -52,6 +52,15 @@ def run_summarize_latest_batch(spark: SparkSession, tables_dir: str) -> DataFram
                                         folder)
 
 
+def run_summarize_long_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case numbers named anywhere in each hearing record, gathered part by part where it is long."""
+    docs = Tables(spark, tables_dir).long_articles.select(
+        F.col("article_id").alias("table_id"), text.clean_content(F.col("content")).alias("cleaned_content"))
+    found = summarize.summarize_articles(docs.where("cleaned_content <> ''"), "cleaned_content",
+                                         run_dir(spark, "long-summaries"), backend=summarize.CaseNumbers())
+    return found.select(F.col("table_id").alias("article_id"), "route", "summary")
+
+
 def enrich_latest_batch(spark: SparkSession, landed: DataFrame, labels: DataFrame, folder: str,
                         limit: int = ONE_PASS_LIMIT) -> DataFrame:
     """Newest batch cleaned, with noun phrases, keywords, emotions, token counts,

@@ -63,3 +63,18 @@ def test_route_boundary(spark):
     df = spark.createDataFrame([(16384,), (16385,)], "n int")
     from feedloom.operators.terms import route
     assert [r[0] for r in df.select(route(F.col("n"))).collect()] == ["stuff", "map_reduce"]
+
+
+def test_no_case_number_of_a_long_record_is_lost(spark, small_dir):
+    import re
+
+    from feedloom.functions.text import clean_content
+    from feedloom.plans import batch
+    from feedloom.sources.tables import Tables
+
+    texts = {r[0]: r[1] for r in Tables(spark, small_dir).long_articles.select(
+        "article_id", clean_content(F.col("content"))).collect() if r[1]}
+    found = batch.run_summarize_long_articles(spark, small_dir).collect()
+    assert {r.article_id: r.summary for r in found} == {
+        i: " ".join(sorted(set(re.findall(r"[A-Z]{2}-[0-9]{4}", t)))) for i, t in texts.items()}
+    assert {r.route for r in found} == {"stuff", "map_reduce"}
