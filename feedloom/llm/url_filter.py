@@ -38,7 +38,10 @@ def rule_table(spark: SparkSession, rules: list[tuple[str, str, str]]) -> DataFr
     for host, path, verdict in rules:
         if path and not (path[0] == path[-1] == "/") or verdict not in ("allow", "block") or not host:
             raise ValueError(f"not a rule: {(host, path, verdict)}")
-    return spark.createDataFrame(rules, "host string, path string, verdict string")
+    rows = [F.struct(*[F.lit(v).alias(k) for k, v in zip(("host", "path", "verdict"), rule)]) for rule in rules]
+    if not rows:
+        return spark.createDataFrame([], "host string, path string, verdict string")
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = OTHERWISE) -> DataFrame:
