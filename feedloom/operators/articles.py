@@ -291,12 +291,17 @@ def merge_versions(history: DataFrame, batch: DataFrame) -> DataFrame:
     For URLs in the batch, the current version is re-evaluated together with the
     batch rows: a changed (title, content) closes it (``valid_to`` set,
     ``is_current`` false) and opens a new version. Other rows pass unchanged.
+    Rows up to the one that opened the current version are in the history already,
+    so applying a batch again changes nothing.
     """
     rows = batch.where(F.col("url") != PLACEHOLDER_LINK)
     touched = rows.select("url").distinct()
     current = history.where("is_current").join(touched, "url", "left_semi")
     untouched = history.join(touched, "url", "left_anti")
     closed = history.where(~F.col("is_current")).join(touched, "url", "left_semi")
+    opened = current.select("url", F.struct("valid_from", "table_id").alias("opened"))
+    later = F.struct(F.col("extraction_date").alias("valid_from"), "table_id") > F.col("opened")
+    rows = rows.join(opened, "url", "left").where(F.col("opened").isNull() | later).drop("opened")
     redone = _versions_from_rows(rows, current)
     return untouched.unionByName(closed).unionByName(redone)
 

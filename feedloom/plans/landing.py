@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions import dates, text
-from feedloom.operators.articles import latest_batch
 from feedloom.operators.entries import TEST_AS_OF, first_content, unique_items
 from feedloom.session import run_dir
 from feedloom.sources import landing
@@ -41,17 +40,6 @@ def landing_append(spark: SparkSession, table: str, batch: DataFrame, folder: st
     return landing.read_landing(spark, table).select(*LANDING_COLUMNS)
 
 
-def run_landing_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landing table after appending a copy of its newest batch."""
-    folder = run_dir(spark, "append")
-    landed = Tables(spark, tables_dir).landed_articles
-    table = f"{folder}/landing"
-    landing.load_initial(landed, table)
-    newest = latest_batch(landed).drop("table_id")
-    shuffled = newest.select(*reversed(newest.columns))
-    return landing_append(spark, table, shuffled, f"{folder}/batch")
-
-
 def overwrite_day(spark: SparkSession, table: str, day, batch: DataFrame, folder: str) -> DataFrame:
     """Replace the rows of ``day`` with ``batch``; other days are untouched.
 
@@ -69,24 +57,6 @@ def overwrite_day(spark: SparkSession, table: str, day, batch: DataFrame, folder
     return landing.read_landing(spark, table).select(*LANDING_COLUMNS)
 
 
-def run_overwrite_day_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landing table after replacing its newest day with a deduplicated batch, twice."""
-    folder = run_dir(spark, "overwrite-day")
-    landed = Tables(spark, tables_dir).landed_articles
-    table = f"{folder}/landing"
-    landing.load_initial(landed, table)
-    day = landed.select(F.max("extraction_date")).first()[0]
-    newest = landed.where(F.col("extraction_date") == F.lit(day))
-    batch = newest.groupBy("url", "title", "content").agg(
-        F.min(F.struct("table_id", *BATCH_COLUMNS)).alias("r")).select(
-        *[F.col(f"r.{c}").alias(c) for c in BATCH_COLUMNS])
-    batch_path = f"{folder}/batch"
-    batch.write.mode("overwrite").parquet(batch_path)
-    batch = spark.read.parquet(batch_path)
-    overwrite_day(spark, table, day, batch, f"{folder}/first")
-    return overwrite_day(spark, table, day, batch, f"{folder}/second")
-
-
 def table_query(spark: SparkSession, tables_dir: str, query: str, columns: list[str],
                 tables: tuple[str, ...] = ("landed_articles",)) -> DataFrame:
     """Run SQL over the stored tables (registered as temporary views) and name

@@ -32,35 +32,38 @@ def require_not_null(batch: DataFrame, columns=REQUIRED) -> DataFrame:
     return batch.select(*checked)
 
 
+def stage(batch: DataFrame, path: str, *extra: str) -> DataFrame:
+    """Validate and store a batch (all landing columns but the id, and ``extra``) before ids are assigned.
+
+    Each row keeps the number of the task that wrote it and its position there.
+    """
+    cols = [c for c in LANDING_COLUMNS if c != "table_id"]
+    require_not_null(batch.select(*cols, *extra)) \
+        .withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}) \
+        .write.mode("overwrite").parquet(path)
+    return batch.sparkSession.read.parquet(path)
+
+
 def assign_ids(staged: DataFrame, current_max: int | Column) -> DataFrame:
-    """Give rows unique ids above ``current_max`` that never decrease with
+    """Give staged rows unique ids above ``current_max`` that never decrease with
     ``extraction_date``.
 
-    ``staged`` must be a stored table, so that its file splits, and with them
-    partition ids and row positions, are the same in both passes. The first
-    pass measures, per (date, partition), the span of positions; a running sum
-    over those few rows gives each group a base; rows then get base + position.
-    No window runs over the rows themselves.
+    Positions are counted per date and part. Running sums over the dates, and over the parts
+    of each date, give every part a base; a row's id is base + position. No window runs over
+    the rows themselves.
     """
-    tagged = staged.withColumn("_pid", F.spark_partition_id()) \
-        .withColumn("_pos", F.monotonically_increasing_id())
-    spans = tagged.groupBy("extraction_date", "_pid").agg(
+    spans = staged.groupBy("extraction_date", "_part").agg(
         F.min("_pos").alias("_first"), (F.max("_pos") - F.min("_pos") + 1).alias("_span"))
-    order = Window.orderBy("extraction_date", "_pid").rowsBetween(Window.unboundedPreceding, -1)
-    bases = spans.withColumn("_base", F.coalesce(F.sum("_span").over(order), F.lit(0)))
+    before = lambda w: F.coalesce(F.sum("_span").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    days = spans.groupBy("extraction_date").agg(F.sum("_span").alias("_span")) \
+        .select("extraction_date", before(Window.orderBy("extraction_date")).alias("_day_base"))
+    bases = spans.select("extraction_date", "_part", "_first",
+                         before(Window.partitionBy("extraction_date").orderBy("_part")).alias("_part_base")) \
+        .join(days, "extraction_date")
     max_col = current_max if isinstance(current_max, Column) else F.lit(current_max)
-    # One row per (date, input partition); adaptive execution broadcasts it when small.
-    ids = tagged.join(bases.select("extraction_date", "_pid", "_first", "_base"),
-                      ["extraction_date", "_pid"])
-    return ids.withColumn("table_id", (max_col + 1 + F.col("_base") + F.col("_pos") - F.col("_first"))
-                          .cast("long")).drop("_pid", "_pos", "_first", "_base", "_span")
-
-
-def stage(batch: DataFrame, path: str) -> DataFrame:
-    """Validate and store a batch (all landing columns but the id) before ids are assigned."""
-    cols = [c for c in LANDING_COLUMNS if c != "table_id"]
-    require_not_null(batch.select(*cols)).write.mode("overwrite").parquet(path)
-    return batch.sparkSession.read.parquet(path)
+    table_id = max_col + 1 + F.col("_day_base") + F.col("_part_base") + F.col("_pos") - F.col("_first")
+    return staged.join(bases, ["extraction_date", "_part"]).withColumn("table_id", table_id.cast("long")) \
+        .drop("_part", "_pos", "_first", "_day_base", "_part_base")
 
 
 def table_max_id(spark: SparkSession, path: str) -> int:
