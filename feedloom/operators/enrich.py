@@ -1,5 +1,4 @@
-"""Noun phrases and seed-steered keywords of article bodies, computed with
-Spark expressions and relational joins.
+"""Noun phrases and seed-steered keywords of article bodies.
 
 Both use simple, deterministic defaults in place of trained models: noun
 phrases come from a rule-based tagger (capitalisation, stop words, suffixes)
@@ -10,12 +9,18 @@ model's exact output.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections import Counter
+from collections.abc import Callable, Sequence
+from functools import lru_cache, partial
 
+import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.articles import populated
+from feedloom.session import ship_package
 from feedloom.sources.tables import Tables
 
 # English function words ignored as candidates and tagged as non-nouns.
@@ -35,26 +40,39 @@ SEED_KEYWORDS = ("raleigh", "chapel hill", "bull city", "durham", "triangle", "n
                  "nc", "carolina", "fayetteville", "crabtree")
 
 # Suffixes that mark a word as an adjective for the rule-based tagger.
-ADJECTIVE_SUFFIXES = ("ous", "ful", "ive", "able", "ible", "al", "ic", "less", "ish", "ary")
-
-def _stop_array() -> Column:
-    return F.array(*[F.lit(w) for w in STOP_WORDS])
-
+ADJECTIVE_SUFFIXES = ("ous", "ful", "ive", "able", "ible", "al", "ic", "less", "ish")
 
 # ---------------------------------------------------------------- noun phrases
 
+# Frequent verbs of news text that no suffix gives away.
+VERBS = (
+    "added agree ask became become began begin bought bring brought build built buy call came caught "
+    "chose come cut drew drive drove fell felt find flew found gave get gets give gives go goes gone got "
+    "grew grow held help hit hold keep kept knew know known laid leave led left let lose lost made make "
+    "makes may meant meet met might must need needs paid put ran read rose run said sang sat saw say says "
+    "see seek seem seems seen sell send sent set shall shot shut sold sought spent spoke stood take taken "
+    "takes taught tell tells think thought threw told took try understood want wants went win won wore "
+    "write wrote"
+).split()
+
 _STOP_PATTERN = "^(?:" + "|".join(STOP_WORDS) + ")$"
+# Listed verbs, participles (but not nouns such as "speed" or "building") and adverbs.
+_VERB_PATTERN = "^(?:" + "|".join(VERBS) + r")$|[^e]ed$|(?<!^.|build|meet|even|morn)ing$|[^aeiou](?<!supp|assemb|^f)ly$"
 _ADJ_PATTERN = "(?:" + "|".join(ADJECTIVE_SUFFIXES) + ")$"
 
 
-def _tag(tok: Column, prev: Column) -> Column:
-    """One letter per token: P proper noun, J adjective, N noun, X anything else."""
+def _tag(tok: Column, prev: Column, following: Column) -> Column:
+    """One letter per token: P proper noun, J adjective, N noun, X anything else.
+
+    A capital at the start of a sentence marks a name only if another capital follows.
+    """
     lower = F.lower(tok)
     sentence_start = prev.isNull() | prev.rlike(r"^[.!?]$")
     capital = tok.rlike(r"^\p{Lu}")
+    named = ~sentence_start | F.coalesce(following.rlike(r"^\p{Lu}"), F.lit(False))
     return (F.when(tok.rlike(r"^[.!?]$") | lower.rlike(_STOP_PATTERN) | (F.length(tok) < 2), F.lit("X"))
-            .when(capital & ~sentence_start, F.lit("P"))
-            .when(capital, F.lit("X"))
+            .when(capital & named, F.lit("P"))
+            .when(lower.rlike(_VERB_PATTERN), F.lit("X"))
             .when(lower.rlike(_ADJ_PATTERN), F.lit("J"))
             .otherwise(F.lit("N")))
 
@@ -78,8 +96,10 @@ def noun_phrases(col: Column) -> Column:
     linear in the length of the text.
     """
     toks = F.regexp_extract_all(col, F.lit(r"\p{L}[\p{L}'\-]*|[.!?]"), 0)
-    prevs = F.concat(F.array(F.lit(None).cast("string")), F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))))
-    coded = F.array_join(F.zip_with(toks, prevs, lambda t, p: F.concat(F.lit(_MARK), _tag(t, p), F.lit(":"), t)), "")
+    none = F.array(F.lit(None).cast("string"))
+    beside = F.arrays_zip(F.concat(none, toks).alias("prev"), F.slice(toks, 2, F.greatest(F.size(toks), F.lit(1))).alias("next"))
+    coded = F.array_join(F.zip_with(toks, F.slice(beside, 1, F.size(toks)), lambda t, b: F.concat(
+        F.lit(_MARK), _tag(t, b.getField("prev"), b.getField("next")), F.lit(":"), t)), "")
     found = F.regexp_extract_all(coded, F.lit(_PHRASES), 0)
     return F.transform(found, lambda m: F.lower(F.trim(F.regexp_replace(m, f"{_MARK}[PJN]:", " "))))
 
@@ -96,73 +116,55 @@ def run_noun_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- keywords
 
 DIMENSIONS = 1024
+WORD = re.compile(r"\b\w\w+\b")
+
 
+@lru_cache(maxsize=1 << 17)
+def trigram_vector(word: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed dimensions of a word's character trigrams, and how often each occurs."""
+    padded = f"<{word}>"
+    grams = [padded[i:i + 3] for i in range(max(1, len(padded) - 2))]
+    return np.unique([xxhash.xxh64_intdigest(g.encode(), 42) % DIMENSIONS for g in grams], return_counts=True)
 
-def _ngram_dims(term: Column, n: int = 3, dims: int = DIMENSIONS) -> Column:
-    """Hashed dimensions of the character n-grams of ``<term>``."""
-    padded = F.concat(F.lit("<"), term, F.lit(">"))
-    starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - n + 1, F.lit(1)))
-    return F.transform(starts, lambda i: F.pmod(F.xxhash64(F.substring(padded, i, n)), F.lit(dims)).cast("int"))
 
+def text_vector(words: dict[str, int]) -> np.ndarray:
+    """Unit vector of counted words; all zeros if there are none."""
+    total = np.zeros(DIMENSIONS)
+    for word, times in words.items():
+        dims, counts = trigram_vector(word)
+        total[dims] += times * counts
+    return total / (np.linalg.norm(total) or 1.0)
 
-def _unit(vec: DataFrame, keys: Sequence[str]) -> DataFrame:
-    norm = F.sqrt(F.sum(F.col("v") * F.col("v")).over(Window.partitionBy(*keys)))
-    return vec.withColumn("v", F.col("v") / norm)
+
+def text_keywords(text: str | None, seeds: np.ndarray, top: int, seed_weight: float) -> list[tuple[str, float]]:
+    """The ``top`` words nearest to the text's vector blended with ``seeds``; ties by code point."""
+    words = Counter(WORD.findall((text or "").lower()))
+    aim = (1 - seed_weight) * text_vector(words) + seed_weight * seeds
+    aim /= np.linalg.norm(aim) or 1.0
+    scored = []
+    for word in words:
+        if word not in STOP_WORDS and not word[0].isdigit():
+            dims, counts = trigram_vector(word)
+            scored.append((word, round(float(aim[dims] @ counts / np.linalg.norm(counts)), 4)))
+    return sorted(scored, key=lambda found: (-found[1], found[0]))[:top]
 
 
 def seeded_keywords(articles: DataFrame, column: str = "cleaned_content", top: int = 5,
                     seeds: Sequence[str] = SEED_KEYWORDS, seed_weight: float = 0.25,
-                    dims: int = DIMENSIONS) -> DataFrame:
-    """Top ``top`` candidate words per article by cosine similarity to the article
-    vector blended with the seed vector (weights 3:1).
+                    keywords: Callable[[str | None], list[tuple[str, float]]] | None = None) -> DataFrame:
+    """Top ``top`` words per article by cosine similarity to the article vector blended
+    with the seed vector (weights 3:1).
 
-    Vectors are sparse ``(key, dim, v)`` rows; similarities are joins on
-    ``(table_id, dim)`` followed by grouped sums, so no article's vector is
-    materialised on one node and nothing is collected to the driver.
-    """
-    words = articles.select("table_id", F.explode(
-        F.regexp_extract_all(F.lower(F.col(column)), F.lit(r"\b\w\w+\b"), 0)).alias("word"))
-    occ = words.groupBy("table_id", "word").agg(F.count(F.lit(1)).alias("occ"))
-    grams = occ.select("table_id", "word", "occ", F.explode(_ngram_dims(F.col("word"), dims=dims)).alias("dim"))
-    doc = grams.groupBy("table_id", "dim").agg(F.sum("occ").cast("double").alias("v"))
-    doc = _unit(doc, ["table_id"])
-    doc_ids = articles.select("table_id")
-    blended = doc.select("table_id", "dim", (F.col("v") * (1 - seed_weight)).alias("dv")) \
-        .join(_with_seed(doc_ids, seed_vector(articles.sparkSession, seeds, seed_weight, dims)),
-              ["table_id", "dim"], "full_outer") \
-        .select("table_id", "dim", (F.coalesce("dv", F.lit(0.0)) + F.coalesce("sv", F.lit(0.0))).alias("v"))
-    blended = _unit(blended, ["table_id"])
-    stop = _stop_array()
-    cands = grams.where(~F.array_contains(stop, F.col("word")) & F.col("word").rlike(r"^\D"))
-    cand_vec = cands.groupBy("table_id", "word", "dim").agg(F.count(F.lit(1)).cast("double").alias("c"))
-    # Every dimension of a candidate word is also one of its article's, so one
-    # join and one grouped sum give both the dot product and the word's norm.
-    scores = cand_vec.join(blended.withColumnRenamed("v", "d"), ["table_id", "dim"]) \
-        .groupBy("table_id", "word").agg(
-            F.round(F.sum(F.col("c") * F.col("d")) / F.sqrt(F.sum(F.col("c") * F.col("c"))), 4).alias("score"))
-    w = Window.partitionBy("table_id").orderBy(F.desc("score"), F.asc("word"))
-    return scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top) \
-        .select("table_id", F.col("rank").cast("int").alias("rank"), F.col("word").alias("keyword"), "score")
-
-
-def seed_vector(spark: SparkSession, seeds: Sequence[str], weight: float, dims: int = DIMENSIONS) -> list:
-    """The weighted unit vector of the seed terms as ``(dim, value)`` pairs.
-
-    It is built from the seed-term parameter alone, so its size is bounded by
-    that list (at most a few entries per seed character), never by the data.
+    Each article is scored where it lies, in Arrow batches, so nothing is shuffled.
+    ``keywords`` can replace the scoring by a model's: it maps a text to ranked
+    (keyword, score) pairs.
     """
-    rows = spark.createDataFrame([(s_,) for s_ in seeds], "seed string") \
-        .select(F.explode(_ngram_dims(F.col("seed"), dims=dims)).alias("dim")) \
-        .groupBy("dim").agg(F.count(F.lit(1)).cast("double").alias("v")).collect()
-    norm = sum(r["v"] ** 2 for r in rows) ** 0.5 or 1.0
-    return sorted((int(r["dim"]), weight * r["v"] / norm) for r in rows)
-
-
-def _with_seed(doc_ids: DataFrame, entries: list) -> DataFrame:
-    """Every article paired with the seed vector's entries, from a literal array."""
-    lit = F.array(*[F.struct(F.lit(d).alias("dim"), F.lit(v).alias("sv")) for d, v in entries])
-    return doc_ids.select("table_id", F.explode(lit).alias("x")) \
-        .select("table_id", F.col("x.dim").alias("dim"), F.col("x.sv").alias("sv"))
+    if keywords is None:
+        keywords = partial(text_keywords, seeds=text_vector(Counter(seeds)), top=top, seed_weight=seed_weight)
+    ship_package(articles.sparkSession)
+    find = F.pandas_udf(lambda texts: texts.map(keywords), "array<struct<keyword: string, score: double>>")
+    return articles.select("table_id", F.posexplode(find(F.col(column))).alias("place", "found")) \
+        .select("table_id", (F.col("place") + 1).alias("rank"), "found.keyword", "found.score")
 
 
 def run_seeded_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,20 +173,27 @@ def run_seeded_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_trends(articles: DataFrame, keywords: DataFrame, top: int = 20) -> DataFrame:
-    """Per day, the most frequent extracted keywords and their change from the
-    previous day on which the keyword was counted."""
-    daily = keywords.join(articles.select("table_id", "extraction_date"), "table_id") \
+    """Per day, the keywords of most articles on it or the landing day before, and their change.
+
+    A keyword that no article has any more is listed with 0 articles, as falling.
+    """
+    counts = keywords.join(articles.select("table_id", "extraction_date"), "table_id") \
         .groupBy("extraction_date", "keyword").agg(F.count(F.lit(1)).alias("articles"))
-    by_kw = Window.partitionBy("keyword").orderBy("extraction_date")
-    with_prev = daily.withColumn("previous", F.lag("articles").over(by_kw))
-    change = F.col("articles") - F.coalesce("previous", F.lit(0))
-    trend = (F.when(F.col("previous").isNull(), F.lit("new"))
-             .when(change > 0, F.lit("rising")).when(change < 0, F.lit("falling"))
-             .otherwise(F.lit("steady")))
-    by_day = Window.partitionBy("extraction_date").orderBy(F.desc("articles"), F.asc("keyword"))
-    return with_prev.withColumn("rank", F.row_number().over(by_day)).where(F.col("rank") <= top) \
-        .select("extraction_date", F.col("rank").cast("int").alias("rank"), "keyword", "articles",
-                F.coalesce("previous", F.lit(0)).alias("previous"), change.alias("change"),
+    # One row per day.
+    days = articles.select("extraction_date").distinct() \
+        .withColumn("next_day", F.lead("extraction_date").over(Window.orderBy("extraction_date")))
+    before = counts.join(days, "extraction_date").where(F.col("next_day").isNotNull()) \
+        .select(F.col("next_day").alias("extraction_date"), "keyword", F.lit(0).alias("articles"),
+                F.col("articles").alias("previous"))
+    daily = counts.withColumn("previous", F.lit(0)).unionByName(before).groupBy("extraction_date", "keyword") \
+        .agg(F.sum("articles").alias("articles"), F.sum("previous").alias("previous"))
+    change = F.col("articles") - F.col("previous")
+    trend = (F.when(F.col("previous") == 0, "new").when(change > 0, "rising").when(change < 0, "falling")
+             .otherwise("steady"))
+    by_day = Window.partitionBy("extraction_date") \
+        .orderBy(F.greatest("articles", "previous").desc(), F.desc("articles"), "keyword")
+    return daily.withColumn("rank", F.row_number().over(by_day)).where(F.col("rank") <= top) \
+        .select("extraction_date", "rank", "keyword", "articles", "previous", change.alias("change"),
                 trend.alias("trend"))
 
 
