@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import lru_cache, partial
+from itertools import islice
 
 import numpy as np
 import xxhash
@@ -117,36 +118,41 @@ def run_noun_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DIMENSIONS = 1024
 WORD = re.compile(r"\b\w\w+\b")
+IGNORED = frozenset(STOP_WORDS)
 
 
 @lru_cache(maxsize=1 << 17)
-def trigram_vector(word: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed dimensions of a word's character trigrams, and how often each occurs."""
+def trigram_vector(word: str) -> tuple[np.ndarray, np.ndarray, float]:
+    """Hashed dimensions of a word's character trigrams, how often each occurs, and the vector's length."""
     padded = f"<{word}>"
-    grams = [padded[i:i + 3] for i in range(max(1, len(padded) - 2))]
-    return np.unique([xxhash.xxh64_intdigest(g.encode(), 42) % DIMENSIONS for g in grams], return_counts=True)
+    dims = Counter(xxhash.xxh64_intdigest(padded[i:i + 3].encode(), 42) % DIMENSIONS
+                   for i in range(max(1, len(padded) - 2)))
+    counts = np.array(list(dims.values()), float)
+    return np.array(list(dims)), counts, float(np.sqrt(counts @ counts))
 
 
-def text_vector(words: dict[str, int]) -> np.ndarray:
-    """Unit vector of counted words; all zeros if there are none."""
-    total = np.zeros(DIMENSIONS)
-    for word, times in words.items():
-        dims, counts = trigram_vector(word)
-        total[dims] += times * counts
-    return total / (np.linalg.norm(total) or 1.0)
+def unit(vector: np.ndarray) -> np.ndarray:
+    return vector / (np.sqrt(vector @ vector) or 1.0)
 
 
-def text_keywords(text: str | None, seeds: np.ndarray, top: int, seed_weight: float) -> list[tuple[str, float]]:
-    """The ``top`` words nearest to the text's vector blended with ``seeds``; ties by code point."""
+def text_keywords(text: str | None, seeds: Sequence[str], top: int, seed_weight: float) -> list[tuple[str, float]]:
+    """The ``top`` words nearest to the text's vector blended with that of ``seeds``; ties by code point."""
     words = Counter(WORD.findall((text or "").lower()))
-    aim = (1 - seed_weight) * text_vector(words) + seed_weight * seeds
-    aim /= np.linalg.norm(aim) or 1.0
-    scored = []
-    for word in words:
-        if word not in STOP_WORDS and not word[0].isdigit():
-            dims, counts = trigram_vector(word)
-            scored.append((word, round(float(aim[dims] @ counts / np.linalg.norm(counts)), 4)))
-    return sorted(scored, key=lambda found: (-found[1], found[0]))[:top]
+    if not words:
+        return []
+    dims, counts, lengths = zip(*map(trigram_vector, words))
+    sizes = np.array([len(d) for d in dims])
+    dims, counts = np.concatenate(dims), np.concatenate(counts)
+    own = np.bincount(dims, counts * np.repeat(list(words.values()), sizes), DIMENSIONS)
+    wanted = np.zeros(DIMENSIONS)
+    for seed in seeds:
+        seed_dims, seed_counts, _ = trigram_vector(seed)
+        wanted[seed_dims] += seed_counts
+    aim = unit((1 - seed_weight) * unit(own) + seed_weight * unit(wanted))
+    scores = np.round(np.add.reduceat(aim[dims] * counts, np.cumsum(sizes) - sizes) / np.array(lengths), 4)
+    ranked = sorted(zip((-scores).tolist(), words))
+    usable = ((word, -score) for score, word in ranked if word not in IGNORED and not word[0].isdigit())
+    return list(islice(usable, top))
 
 
 def seeded_keywords(articles: DataFrame, column: str = "cleaned_content", top: int = 5,
@@ -160,7 +166,7 @@ def seeded_keywords(articles: DataFrame, column: str = "cleaned_content", top: i
     (keyword, score) pairs.
     """
     if keywords is None:
-        keywords = partial(text_keywords, seeds=text_vector(Counter(seeds)), top=top, seed_weight=seed_weight)
+        keywords = partial(text_keywords, seeds=tuple(seeds), top=top, seed_weight=seed_weight)
     ship_package(articles.sparkSession)
     find = F.pandas_udf(lambda texts: texts.map(keywords), "array<struct<keyword: string, score: double>>")
     return articles.select("table_id", F.posexplode(find(F.col(column))).alias("place", "found")) \
