@@ -1,5 +1,5 @@
 """Human emotion labels: consensus, annotator agreement, a classifier trained on
-the consensus, and daily emotion shares per site.
+labelled comments and on the articles' consensus, and daily emotion shares per site.
 
 The classifier is a Spark ML pipeline (tokens -> hashed term frequencies ->
 IDF -> multinomial logistic regression), trained and applied on executors.
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions import text, tokens, urls
@@ -29,10 +29,14 @@ EMOTIONS = (
 CLASSIFIER_TOKENS = 512
 
 
+def emotion_name(label: Column) -> Column:
+    """A label as people type it, without surrounding space and in lower case."""
+    return F.lower(text.strip_space(label))
+
+
 def votes(labels: DataFrame) -> DataFrame:
     """One normalised vote per (table_id, annotator); unknown or NULL labels dropped."""
-    norm = F.lower(text.strip_space(F.col("emotion")))
-    return labels.select("table_id", "annotator", norm.alias("emotion")) \
+    return labels.select("table_id", "annotator", emotion_name(F.col("emotion")).alias("emotion")) \
         .where(F.col("emotion").isin(*EMOTIONS)) \
         .dropDuplicates(["table_id", "annotator"])
 
@@ -144,43 +148,65 @@ def train_emotion_model(train: DataFrame, top_features: int = 100, reg: float =
     return Pipeline(stages=[indexer, tok, counts, select, lr]).fit(train)
 
 
-def classify_emotions(landed: DataFrame, labels: DataFrame, seed: int = 7) -> DataFrame:
-    """Label every populated article; the hold-out evaluation rides along as
-    metadata of the ``label`` column (``holdout_accuracy``, ``majority_share``,
-    ``holdout_articles``)."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, comments: DataFrame) -> DataFrame:
+    """``source``, ``text`` and ``label_name`` of every article with a consensus
+    label and of every comment labelled with a known emotion."""
+    articles = docs.join(consensus(labels), "table_id") \
+        .select(F.lit("articles").alias("source"), "text", F.col("label").alias("label_name"))
+    remarks = comments.select(F.lit("comments").alias("source"), F.col("body").alias("text"),
+                              emotion_name(F.col("emotion")).alias("label_name")) \
+        .where(F.col("text").isNotNull() & F.col("label_name").isin(*EMOTIONS))
+    return articles.unionByName(remarks)
+
+
+def split_holdout(labelled: DataFrame, seed: int = 7) -> DataFrame:
+    """``labelled`` with ``holdout``: true for a random fifth and for every text equal to one of it."""
+    # The draw is stored, so training and evaluation see the same split.
+    drawn = labelled.withColumn("drawn", holdout_flag(seed)).checkpoint()
+    held = drawn.where("drawn").select("text", F.lit(True).alias("holdout")).distinct()
+    return drawn.drop("drawn").join(held, "text", "left").fillna(False, ["holdout"])
+
+
+def holdout_report(predicted: DataFrame) -> dict[str, dict]:
+    """Per source: held-out texts, the share labelled as people did, and the share of their most frequent label."""
+    groups = predicted.groupBy("source", "human").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum((F.col("label") == F.col("human")).cast("long")).alias("right")).collect()
+    report = {}
+    for source in ("articles", "comments"):
+        rows = [r for r in groups if r["source"] == source]
+        n = sum(r["n"] for r in rows)
+        report[source] = {f"holdout_{source}": n,
+                          "holdout_accuracy": sum(r["right"] for r in rows) / n if n else 0.0,
+                          "majority_share": max(r["n"] for r in rows) / n if n else 0.0}
+    return report
+
+
+def classify_emotions(landed: DataFrame, labels: DataFrame, comments: DataFrame, seed: int = 7) -> DataFrame:
+    """Label every populated article. The hold-out evaluation rides along as metadata of the
+    ``label`` column: ``evaluation`` for articles and ``comment_evaluation`` for comments, each
+    with the number held out, ``holdout_accuracy`` and ``majority_share``."""
+    from pyspark.ml.functions import vector_to_array
+
     # The truncated text feeds several fits and a scoring pass: compute it once.
     docs = classifier_text(landed).checkpoint()
-    targets = consensus(labels).select("table_id", F.col("label").alias("label_name"))
-    # The random hold-out is drawn once and stored, so training and evaluation
-    # see the same split.
-    labelled = docs.join(targets, "table_id").withColumn("holdout", holdout_flag(seed)).checkpoint()
-    train = labelled.where(~F.col("holdout"))
-    model = train_emotion_model(train)
+    labelled = split_holdout(labelled_texts(docs, labels, comments), seed).checkpoint()
+    model = train_emotion_model(labelled.where(~F.col("holdout")))
     names = model.stages[0].labels
-    to_name = F.element_at(F.array(*[F.lit(n) for n in names]),
-                           (F.col("prediction") + 1).cast("int"))
-    from pyspark.ml.functions import vector_to_array
-    scored = model.transform(docs).select(
-        "table_id", to_name.alias("label"),
+    label = F.element_at(F.array(*[F.lit(n) for n in names]), (F.col("prediction") + 1).cast("int"))
+    held = labelled.where("holdout").withColumnRenamed("label_name", "human")
+    report = holdout_report(model.transform(held).select("source", "human", label.alias("label")))
+    log.info("emotion classifier hold-out: %s", report)
+    return model.transform(docs).select(
+        "table_id",
+        label.alias("label", metadata={"evaluation": report["articles"], "comment_evaluation": report["comments"]}),
         F.array_max(vector_to_array(F.col("probability"))).alias("score"))
-    held = labelled.where("holdout").select("table_id", "label_name")
-    report = held.join(scored, "table_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("label") == F.col("label_name")).cast("double")).alias("acc")).first()
-    majority = held.groupBy("label_name").count().orderBy(F.desc("count")).first()
-    n_held = report["n"] or 0
-    meta = {"holdout_articles": int(n_held),
-            "holdout_accuracy": float(report["acc"] or 0.0),
-            "majority_share": float(majority["count"] / n_held) if majority and n_held else 0.0}
-    log.info("emotion classifier hold-out: %s", meta)
-    return scored.select("table_id", F.col("label").alias("label", metadata={"evaluation": meta}),
-                         "score")
 
 
 def run_classify_emotions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on consensus labels (a fifth held out) and label every cleaned article."""
+    """Train on labelled comments and articles (a fifth of each held out) and label every cleaned article."""
     t = Tables(spark, tables_dir)
-    return classify_emotions(t.landed_articles, t.emotion_labels)
+    return classify_emotions(t.landed_articles, t.emotion_labels, t.emotion_comments)
 
 
 def emotion_trends(landed: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -194,4 +220,4 @@ def emotion_trends(landed: DataFrame, predictions: DataFrame) -> DataFrame:
 def run_emotion_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily share of each predicted emotion per site."""
     t = Tables(spark, tables_dir)
-    return emotion_trends(t.landed_articles, classify_emotions(t.landed_articles, t.emotion_labels))
+    return emotion_trends(t.landed_articles, run_classify_emotions(spark, tables_dir))

@@ -61,8 +61,8 @@ def run_summarize_long_articles(spark: SparkSession, tables_dir: str) -> DataFra
     return found.select(F.col("table_id").alias("article_id"), "route", "summary")
 
 
-def enrich_latest_batch(spark: SparkSession, landed: DataFrame, labels: DataFrame, folder: str,
-                        limit: int = ONE_PASS_LIMIT) -> DataFrame:
+def enrich_latest_batch(spark: SparkSession, landed: DataFrame, labels: DataFrame, comments: DataFrame,
+                        folder: str, limit: int = ONE_PASS_LIMIT) -> DataFrame:
     """Newest batch cleaned, with noun phrases, keywords, emotions, token counts,
     chunk counts and summaries, all keyed by ``table_id``."""
     batch = _persist(clean_latest_batch(landed), f"{folder}/batch")
@@ -71,7 +71,7 @@ def enrich_latest_batch(spark: SparkSession, landed: DataFrame, labels: DataFram
         F.array_sort(F.collect_list(F.struct("rank", "keyword", "score"))).alias("k")) \
         .select("table_id", F.col("k.keyword").alias("content_keywords"),
                 F.col("k.score").alias("keyword_scores"))
-    emo = emotions.classify_emotions(landed, labels).select(
+    emo = emotions.classify_emotions(landed, labels, comments).select(
         "table_id", F.col("label").alias("emotion"), F.col("score").alias("emotion_score"))
     summaries = summarize.summarize_articles(batch.select("table_id", "cleaned_content"),
                                              "cleaned_content", f"{folder}/summaries", limit=limit)
@@ -85,7 +85,8 @@ def enrich_latest_batch(spark: SparkSession, landed: DataFrame, labels: DataFram
 def run_enrich_latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest batch, cleaned and enriched end to end."""
     t = Tables(spark, tables_dir)
-    return enrich_latest_batch(spark, t.landed_articles, t.emotion_labels, run_dir(spark, "enrich"))
+    return enrich_latest_batch(spark, t.landed_articles, t.emotion_labels, t.emotion_comments,
+                               run_dir(spark, "enrich"))
 
 
 def run_fetch_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,6 +78,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("emotion", T.StringType()),
         T.StructField("labeled_at", T.TimestampType()),
     ]),
+    "emotion_comments": T.StructType([
+        T.StructField("comment_id", T.LongType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("emotion", T.StringType()),
+        T.StructField("labeled_at", T.TimestampType()),
+    ]),
 }
 
 LANDING_COLUMNS = ["table_id", "extraction_date", "published_date", "url",
