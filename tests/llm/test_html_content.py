@@ -18,6 +18,21 @@ PAGES = {
         "<body><div><a href=1>one</a> <a href=2>two</a><br><a href=3>three</a><ul><li><a>x</a><li><a>y</a></ul></div>"
         f"<div><h1>T</h1><p>{PROSE}</p><p>short</p><p>{PROSE}</p></div><div><a>p</a><a>q</a></div></body>",
         f"T {PROSE}short {PROSE}".strip()),
+    "layout named on a wrapper": (
+        f"<div class='content has-sidebar'><p>{PROSE}</p><div class=sidebar>More</div></div>", PROSE.strip()),
+    "article in a wrapper named beside": (
+        f"<div class=sidebar-right><article><p>{PROSE}</p></article><div class=sidebar>More</div></div>", PROSE.strip()),
+    "most text in a wrapper named beside": (
+        f"<nav>Site</nav><article><div class='social news'><p>{PROSE}</p></div></article>", PROSE.strip()),
+    "page in a form": (f"<form id=page><div><p>{PROSE}</p></div><form>Name <input></form></form>", PROSE.strip()),
+    "comments longer than the text": (
+        f"<div><h1>T</h1><p>{PROSE}</p></div><div id=comments>{f'<p>{PROSE}</p>' * 5}</div>", f"T {PROSE}".strip()),
+    "related articles": (
+        f"<article><p>{PROSE}</p></article><div class=related>{'<article><p>A teaser.</p></article>' * 20}</div>",
+        PROSE.strip()),
+    "head without an end tag": (f"<html><head><title>T</title><body><p>{PROSE}</p></body></html>", PROSE.strip()),
+    "neither head's end nor body": (f"<head><title>T</title><meta name=a><p>{PROSE}</p>", PROSE.strip()),
+    "text after the head": (f"<head><title>T</title>{PROSE}", PROSE.strip()),
     "plain text": ("just text", "just text"),
     "broken": ("</p></div><p>a <b>b<p>c</b> &lt; &#x41;<", "a b c < A<"),
     "empty": ("", ""), "null": (None, ""), "nothing but menus": ("<nav>x</nav>", ""),
