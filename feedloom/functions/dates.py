@@ -8,7 +8,7 @@ each with a required UTC offset (``Z``, ``+HHMM`` or ``+HH:MM``):
 * RFC 822 without seconds: ``Sat, 14 Nov 2026 09:30 -0500``
 
 Zone names (``GMT``, ``EST``), fractional seconds, a missing offset, surrounding
-white space and impossible dates do not parse and give NULL. The weekday must be
+white space and impossible dates do not parse and give NULL; zone names parse on request. The weekday must be
 a real abbreviation but need not agree with the date.
 """
 
@@ -30,6 +30,9 @@ RFC822_SHORT_PATTERN = _RFC_HEAD + r" " + _OFFSET + r"\z"
 # English month abbreviations, three letters each, in calendar order.
 _MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
 
+#: Offsets of the zone names that feeds write, the same all year.
+NAMED_ZONES = {"GMT": "+0000", "UTC": "+0000", "EST": "-0500", "EDT": "-0400"}
+
 STYLES = ("iso", "rfc822", "rfc822_short")
 
 
@@ -72,9 +75,18 @@ def _parse_rfc_short(s: Column) -> Column:
                   _instant(year, _month_number(mon), day, hour, minute, F.lit("00"), off))
 
 
-def parse_published(s: Column) -> Column:
-    """The instant a publish-date string states, or NULL when no style fits."""
-    return F.coalesce(_parse_iso(s), _parse_rfc(s), _parse_rfc_short(s))
+def parse_published(s: Column, named_zones: bool = False) -> Column:
+    """The instant a publish-date string states, or NULL when no style fits.
+
+    With ``named_zones``, a string may also end in a name of ``NAMED_ZONES``, in any case.
+    """
+    stated = F.coalesce(_parse_iso(s), _parse_rfc(s), _parse_rfc_short(s))
+    if not named_zones:
+        return stated
+    with_offset = s
+    for name, offset in NAMED_ZONES.items():
+        with_offset = F.regexp_replace(with_offset, rf"(?i){name}\z", offset)
+    return F.coalesce(stated, parse_published(with_offset))
 
 
 def published_style(s: Column) -> Column:

@@ -38,14 +38,14 @@ def first_content(content) -> "F.Column":
     return F.try_element_at(content, F.lit(1)).getField("value")
 
 
-def with_published_ts(items: DataFrame, source: str = "published") -> DataFrame:
-    return items.withColumn("published_ts", dates.parse_published(F.col(source)))
+def with_published_ts(items: DataFrame, source: str = "published", named_zones: bool = False) -> DataFrame:
+    return items.withColumn("published_ts", dates.parse_published(F.col(source), named_zones))
 
 
 # ---------------------------------------------------------------- parse and render
 
-def parse_published(items: DataFrame) -> DataFrame:
-    return with_published_ts(unique_items(items, ["published"])) \
+def parse_published(items: DataFrame, named_zones: bool = False) -> DataFrame:
+    return with_published_ts(unique_items(items, ["published"]), named_zones=named_zones) \
         .select("item_id", "published", "published_ts")
 
 
