@@ -24,7 +24,8 @@ from feedloom.sources.staging import stored
 from feedloom.sources.tables import read_table
 
 GRAM = 24
-WINDOW = 64
+#: Small enough that texts of a few dozen characters have several hashes to compare.
+WINDOW = 16
 #: Hashes looked at together. A hash has 48 bits, which leaves 16 for its place among them.
 BLOCK = 1 << 16
 #: Odd base of the rolling hash, so that its powers can be divided by, modulo 2^64.

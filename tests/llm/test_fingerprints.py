@@ -48,6 +48,13 @@ def test_shared_passages_are_always_found():
         assert set(a.hashes.tolist()) & set(b.hashes.tolist())
 
 
+def test_short_texts_share_a_part():
+    rng = random.Random(6)
+    for _ in range(50):
+        text = text_of(rng, 80)
+        assert 0 < fp.winnow(text).likeness(fp.winnow(fp.with_tail_of(text, text_of(rng, 80)))) < 1
+
+
 @pytest.mark.parametrize("parts", [1, 3, 12])
 def test_neighbours(spark, parts):
     rng = random.Random(5)
