@@ -64,7 +64,7 @@ def run_summarize_long_articles(spark: SparkSession, tables_dir: str) -> DataFra
 def enrich_latest_batch(spark: SparkSession, landed: DataFrame, labels: DataFrame, comments: DataFrame,
                         folder: str, limit: int = ONE_PASS_LIMIT) -> DataFrame:
     """Newest batch cleaned, with noun phrases, keywords, emotions, token counts,
-    chunk counts and summaries, all keyed by ``table_id``."""
+    chunks in order and summaries, all keyed by ``table_id``."""
     batch = _persist(clean_latest_batch(landed), f"{folder}/batch")
     nouns = enrich.article_noun_phrases(batch).withColumnRenamed("noun_phrases", "content_nouns")
     kw = enrich.seeded_keywords(batch).groupBy("table_id").agg(
@@ -76,7 +76,8 @@ def enrich_latest_batch(spark: SparkSession, landed: DataFrame, labels: DataFram
     summaries = summarize.summarize_articles(batch.select("table_id", "cleaned_content"),
                                              "cleaned_content", f"{folder}/summaries", limit=limit)
     chunks = spark.read.parquet(f"{folder}/summaries/chunks").groupBy("table_id") \
-        .agg(F.count(F.lit(1)).alias("n_chunks"))
+        .agg(F.count(F.lit(1)).alias("n_chunks"),
+             F.array_sort(F.collect_list(F.struct("chunk_id", "chunk"))).getField("chunk").alias("chunks"))
     return batch.join(nouns, "table_id", "left").join(kw, "table_id", "left") \
         .join(emo, "table_id", "left").join(summaries, "table_id", "left") \
         .join(chunks, "table_id", "left")
