@@ -24,6 +24,8 @@ from feedloom.sources.tables import read_table
 
 #: Sample texts of each language, and the characters taken from each, to fill a dictionary.
 SAMPLE_TEXTS, SAMPLE_CHARS = 200, 400
+#: Places of a longer text that these characters come from.
+PIECES = 4
 BLOCK_BYTES = 1024
 LEVEL = 6
 #: A choice is accepted if the second smallest size is larger by this share at least.
@@ -37,15 +39,24 @@ def letters(text: str | None) -> str:
     return NO_LETTERS.sub(" ", (text or "").lower()).strip()
 
 
+def sample_of(text: Column, key: Column, chars: int) -> Column:
+    """Up to ``chars`` characters: a short text whole, else a piece of each of ``PIECES`` equal
+    parts, at a place set by a hash of ``key``, so that openings weigh no more than the rest."""
+    part, width = F.floor(F.char_length(text) / PIECES), chars // PIECES
+    pieces = [F.substr(text, (k * part + 1 + F.pmod(F.xxhash64(key, F.lit(k)), F.greatest(part - width + 1, F.lit(1)))).cast("int"), F.lit(width))
+              for k in range(PIECES)]
+    return F.when(F.char_length(text) <= chars, text).otherwise(F.concat_ws(" ", *pieces))
+
+
 def dictionaries(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
     """Raw dictionary content per language, from rows with ``doc_id``, ``text`` and ``lang``.
 
     Rows without text or language are left out. The sample is the first rows of each language in
-    the order of a hash, so its size is bounded by ``texts`` and ``chars`` times the number of languages.
+    the order of a hash, with pieces from all over each text, so its size is bounded by ``texts`` and ``chars`` times the number of languages.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     sample = (labelled.where("lang IS NOT NULL AND text <> ''")
-              .select("lang", "doc_id", F.substring("text", 1, chars).alias("part"))
+              .select("lang", "doc_id", sample_of(F.col("text"), F.col("doc_id"), chars).alias("part"))
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts))
     found: dict[str, bytes] = {}
     for row in sample.orderBy("lang", "place").collect():

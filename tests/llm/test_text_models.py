@@ -75,6 +75,14 @@ def test_narrow_margins_are_rejected():
     assert language_id.classify("words", ()) == ("und", 0.0, False)
 
 
+def test_dictionaries_learn_more_than_openings(spark):
+    # Made-up texts that all open with the same notice in another language.
+    rows = [(i, "notice " * 100 + "inhalt " * 300, "bb") for i in range(20)]
+    content = language_id.dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))["bb"]
+    assert content.count(b"inhalt") > content.count(b"notice") > 0
+    assert len(content) <= 20 * (language_id.SAMPLE_CHARS + language_id.PIECES)
+
+
 def test_quality_on_held_out_rows(spark, corpus):
     docs = corpus.drop("toxic", "quality")
     labels = corpus.where(~toxicity.held_out("doc_id")).select("doc_id", "quality")
