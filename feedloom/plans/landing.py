@@ -3,6 +3,8 @@ ad hoc SQL, and the projection of pulled entries onto landing columns."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def landing_append(spark: SparkSession, table: str, batch: DataFrame, folder: st
     by_name = batch.select(*BATCH_COLUMNS)
     current_max = landing.table_max_id(spark, table)
     rows = landing_constraints(spark, by_name, current_max, folder)
-    landing.append(rows.withColumn(landing.RUN_COLUMN, F.lit("append-" + folder.rsplit("-", 1)[-1])), table)
+    landing.publish(rows.withColumn(landing.RUN_COLUMN, F.lit(f"append-{uuid.uuid4().hex[:12]}")), table)
     return landing.read_landing(spark, table).select(*LANDING_COLUMNS)
 
 

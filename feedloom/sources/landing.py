@@ -1,15 +1,18 @@
-"""The landing table: a Parquet table partitioned by ``extraction_date``.
+"""The landing table: Parquet files partitioned by write, ingest run and ``extraction_date``.
 
-Writes go through Spark's file commit protocol: a failed job leaves no rows
-behind, and a day's rows can be replaced by a dynamic partition overwrite that
-swaps only the partitions present in the batch. Each ingest run also writes
-under its own ``ingest_run`` sub-partition, so rerunning the same run replaces
-its own rows and nothing else.
+Every write puts its rows into a folder of its own under ``rows``. They count only once the
+list of live folders under ``published`` names it. A new list is one small file that appears in one
+step, so a write that stops at any point leaves the old rows or the new ones, never a mix. In the
+same step it can take the place of earlier runs, or of all rows of a day. One job writes at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import datetime as dt
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +21,8 @@ from feedloom.sources.tables import LANDING_COLUMNS, SCHEMAS
 
 REQUIRED = ("extraction_date", "published_date", "url", "author", "title")
 RUN_COLUMN = "ingest_run"
+#: The live folders of one version: where each is, the run that wrote it, and days that a later write has replaced.
+PUBLISHED = "version long, folders array<struct<folder: string, run: string, replaced_days: array<date>>>"
 
 
 def require_not_null(batch: DataFrame, columns=REQUIRED) -> DataFrame:
@@ -71,38 +76,54 @@ def table_max_id(spark: SparkSession, path: str) -> int:
     return int(read_landing(spark, path).select(F.max("table_id")).first()[0] or 0)
 
 
-def append(batch: DataFrame, table_path: str) -> None:
-    """Append rows to the landing table, partitioned by ``extraction_date``."""
-    cols = LANDING_COLUMNS + ([RUN_COLUMN] if RUN_COLUMN in batch.columns else [])
-    parts = ["extraction_date"] + ([RUN_COLUMN] if RUN_COLUMN in batch.columns else [])
-    batch.select(*cols).write.mode("append").partitionBy(*parts).parquet(table_path)
-
+def live_folders(spark: SparkSession, table_path: str) -> tuple[int, list[Row]]:
+    """The newest version's number and its folders; 0 and none before anything is published."""
+    newest = read_or_empty(spark, f"{table_path}/published", PUBLISHED).orderBy(F.desc("version")).first()
+    return (newest.version, newest.folders) if newest else (0, [])
 
-def replace_partitions(batch: DataFrame, table_path: str) -> None:
-    """Replace exactly the partitions present in ``batch`` (dynamic overwrite)."""
-    cols = LANDING_COLUMNS + ([RUN_COLUMN] if RUN_COLUMN in batch.columns else [])
-    parts = ["extraction_date"] + ([RUN_COLUMN] if RUN_COLUMN in batch.columns else [])
-    batch.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(*parts).parquet(table_path)
 
+def publish(batch: DataFrame, table_path: str, replaced_runs: Sequence[str] = (), replaced_day: dt.date | None = None) -> None:
+    """Add ``batch`` (landing columns and ``ingest_run``) to the table, in place of earlier runs or of a day's rows.
 
-def read_landing(spark: SparkSession, table_path: str, with_run: bool = True) -> DataFrame:
-    """The landing table at ``table_path`` with its declared schema; empty when
-    nothing has been written there yet."""
-    schema = SCHEMAS["landed_articles"]
-    if with_run:
-        schema = T.StructType(list(schema.fields) + [T.StructField(RUN_COLUMN, T.StringType())])
-    return read_or_empty(spark, table_path, schema)
+    Names of runs are parts of paths, so they hold only letters, digits and hyphens. What is replaced goes even if the batch is empty.
+    """
+    spark = batch.sparkSession
+    write = f"write={uuid.uuid4().hex}"
+    (batch.select(*LANDING_COLUMNS, RUN_COLUMN).write.partitionBy(RUN_COLUMN, "extraction_date")
+     .parquet(f"{table_path}/rows/{write}"))
+    written = read_or_empty(spark, f"{table_path}/rows/{write}", _schema()).select(RUN_COLUMN).distinct().collect()
+    version, folders = live_folders(spark, table_path)
+    hidden = [replaced_day] if replaced_day else []
+    kept = [(f.folder, f.run, sorted({*f.replaced_days, *hidden})) for f in folders if f.run not in replaced_runs]
+    added = [(f"{write}/{RUN_COLUMN}={row[0]}", row[0], []) for row in written]
+    (spark.createDataFrame([(version + 1, kept + added)], PUBLISHED).coalesce(1)
+     .write.mode("append").parquet(f"{table_path}/published"))
+
+
+def _schema() -> T.StructType:
+    return T.StructType([*SCHEMAS["landed_articles"].fields, T.StructField(RUN_COLUMN, T.StringType())])
+
+
+def read_landing(spark: SparkSession, table_path: str) -> DataFrame:
+    """The published rows with their ``ingest_run``; empty when there are none yet."""
+    _, folders = live_folders(spark, table_path)
+    if not folders:
+        return spark.createDataFrame([], _schema())
+    base = f"{table_path}/rows"
+    rows = spark.read.option("basePath", base).schema(_schema()).parquet(*(f"{base}/{f.folder}" for f in folders))
+    for folder in folders:
+        if folder.replaced_days:
+            write = folder.folder.split("/")[0].removeprefix("write=")
+            rows = rows.where(~((F.col("write") == write) & (F.col(RUN_COLUMN) == folder.run)
+                                & F.col("extraction_date").isin(folder.replaced_days)))
+    return rows.select(*LANDING_COLUMNS, RUN_COLUMN)
 
 
 def load_initial(landed: DataFrame, table_path: str, run: str = "initial") -> None:
     """Write existing landing rows as the table's first run."""
-    landed.withColumn(RUN_COLUMN, F.lit(run)).select(*LANDING_COLUMNS, RUN_COLUMN) \
-        .write.mode("overwrite").partitionBy("extraction_date", RUN_COLUMN).parquet(table_path)
+    publish(landed.withColumn(RUN_COLUMN, F.lit(run)), table_path)
 
 
-def replace_day(rows: DataFrame, table_path: str, day, run: str = "replaced") -> None:
-    """Swap all runs of ``extraction_date = day`` for ``rows``, stored as one run in the same layout."""
-    rows.where(F.col("extraction_date") == F.lit(day)).withColumn(RUN_COLUMN, F.lit(run)) \
-        .select(*[c for c in LANDING_COLUMNS if c != "extraction_date"], RUN_COLUMN) \
-        .write.mode("overwrite").partitionBy(RUN_COLUMN).parquet(f"{table_path}/extraction_date={day}")
+def replace_day(rows: DataFrame, table_path: str, day: dt.date, run: str = "replaced") -> None:
+    """Swap all rows of ``extraction_date = day`` for ``rows``, stored as one run."""
+    publish(rows.where(F.col("extraction_date") == F.lit(day)).withColumn(RUN_COLUMN, F.lit(run)), table_path, replaced_day=day)

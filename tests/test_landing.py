@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.plans import ingest, landing
 from feedloom.session import run_dir
+from feedloom.sources import landing as table
 from feedloom.sources.tables import Tables
 
 ROW = "extraction_date date, published_date timestamp, url string, author string, title string, content string"
@@ -44,6 +45,48 @@ def test_ids_unique_above_max_and_ordered_by_date(spark):
         assert max(by_date[a]) < min(by_date[b])
 
 
+def landed_rows(spark, days, run, first_id=1):
+    """Made-up landing rows, one per date."""
+    rows = [(first_id + k, dt.date(2026, 1, day), ts(2026, 1, day), f"https://a.example/{run}/{k}", "a", "t", None, run)
+            for k, day in enumerate(days)]
+    return spark.createDataFrame(rows, f"table_id long, {ROW}, ingest_run string")
+
+
+def urls(spark, path):
+    return sorted(r.url.removeprefix("https://a.example/") for r in table.read_landing(spark, path).collect())
+
+
+def test_writes_replace_only_what_they_name(spark):
+    path = run_dir(spark, "t-publish")
+    assert urls(spark, path) == []
+    table.publish(landed_rows(spark, [1, 2], "one"), path)
+    table.publish(landed_rows(spark, [2, 3], "two"), path)
+    table.replace_day(landed_rows(spark, [2], "new").drop("ingest_run"), path, dt.date(2026, 1, 2))
+    assert urls(spark, path) == ["new/0", "one/0", "two/1"]
+    table.publish(landed_rows(spark, [4], "two"), path, replaced_runs=["two"])
+    assert urls(spark, path) == ["new/0", "one/0", "two/0"]
+    table.publish(landed_rows(spark, [], "two"), path, replaced_runs=["two"])       # a rerun that finds nothing
+    assert urls(spark, path) == ["new/0", "one/0"]
+
+
+@pytest.mark.parametrize("step", ["rows", "list", "publication"])
+@pytest.mark.parametrize("change", [{}, {"replaced_runs": ["one"]}, {"replaced_day": dt.date(2026, 1, 1)}])
+def test_a_write_that_stops_leaves_the_old_rows(spark, monkeypatch, step, change):
+    path = run_dir(spark, "t-stopped")
+    table.publish(landed_rows(spark, [1, 2], "one"), path)
+    batch = landed_rows(spark, [1], "two")
+    stop = lambda *_: (_ for _ in ()).throw(RuntimeError("stopped"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        if step == "rows":
+            batch = batch.repartition(2).withColumn("title", F.raise_error(F.lit("stopped")))
+        elif step == "list":
+            patch.setattr(table, "live_folders", stop)
+        else:
+            patch.setattr(type(spark), "createDataFrame", stop)
+        table.publish(batch, path, **change)
+    assert urls(spark, path) == ["one/0", "one/1"]
+
+
 def test_ingest_window_and_placeholders(spark, sf_dir):
     out = ingest.run_ingest_feeds(spark, sf_dir)
     lo, hi = ts(2026, 11, 13, 12), ts(2026, 11, 14, 12)
