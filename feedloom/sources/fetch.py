@@ -1,7 +1,8 @@
 """Fetching URLs on executors.
 
-Distinct URLs are hash-partitioned by host, so one task talks to a host and can
-pace its requests; each task calls a *fetcher* on Arrow batches of URLs. A
+The distinct URLs of a host are dealt over a few slots, each of which asks one URL after
+another at its own pace, so a host with many URLs holds up no single task and is never asked
+by more than that many at once. Each task calls a *fetcher* on Arrow batches of URLs. A
 fetcher is any picklable callable ``list[str] -> list[(status, body, error)]``.
 Failures are data: a row with a NULL status and the error text, never an
 exception that ends the job. Results should be written out before reuse, so a
@@ -25,6 +26,10 @@ Fetcher = Callable[[list[str]], list[tuple]]
 FETCH_SCHEMA = "url string, host string, status int, body string, error string, fetched_at timestamp"
 
 
+#: Tasks that may ask one host at the same time.
+SLOTS = 4
+
+
 class HttpFetcher:
     """Plain HTTP GET with a timeout and a pause between requests to one host."""
 
@@ -54,14 +59,18 @@ class HttpFetcher:
 
 
 def fetch_urls(urls: DataFrame, fetcher: Fetcher | None = None, column: str = "url",
-               partitions: int | None = None) -> DataFrame:
-    """Each distinct URL of ``urls[column]`` fetched once: status, body, error."""
+               partitions: int | None = None, slots: int = SLOTS) -> DataFrame:
+    """Each distinct URL of ``urls[column]`` fetched once: status, body, error.
+
+    A host's URLs are asked for by up to ``slots`` tasks at a time.
+    """
     ship_package()
     fetcher = fetcher or HttpFetcher()
     distinct = urls.select(F.col(column).alias("url")).where(F.col("url").isNotNull()).distinct() \
         .withColumn("host", url_fns.url_host(F.col("url")))
     n = partitions or int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_host = distinct.repartition(n, "host").sortWithinPartitions("host", "url")
+    slot = F.pmod(F.xxhash64("url"), F.lit(slots))
+    by_host = distinct.repartition(n, "host", slot).sortWithinPartitions("host", "url")
 
     def _fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
