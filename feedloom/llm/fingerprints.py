@@ -28,6 +28,8 @@ GRAM = 24
 WINDOW = 16
 #: Hashes looked at together. A hash has 48 bits, which leaves 16 for its place among them.
 BLOCK = 1 << 16
+#: Documents that one task compares, in large tables.
+TASK_ROWS = 50_000
 #: Odd base of the rolling hash, so that its powers can be divided by, modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 
@@ -107,14 +109,15 @@ def _compare_neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
     last = None
     for frame in frames:
         rows = []
-        for doc_id, text, is_copy in zip(frame["doc_id"].astype("Int64"), frame["text"], frame["is_copy"]):
+        for doc_id, text, is_copy in zip(frame["doc_id"], frame["text"], frame["is_copy"]):
             if last is None and is_copy:        # a row that repeats the id of the document that follows
                 continue
             own = winnow(text)
             if last:
                 rows.append(compare(*last, text, own))
-            last = None if is_copy else (None if doc_id is pd.NA else doc_id, text, own)
-        yield pd.DataFrame(rows, columns=[c.split()[0] for c in RESULT.split(", ")])
+            last = None if is_copy else (doc_id and int(doc_id), text, own)
+        found = pd.DataFrame(rows, columns=[c.split()[0] for c in RESULT.split(", ")])
+        yield found.assign(doc_id=pd.array([row[0] for row in rows], "Int64"))
 
 
 def fingerprint_neighbours(docs: DataFrame) -> DataFrame:
@@ -129,23 +132,24 @@ def fingerprint_neighbours(docs: DataFrame) -> DataFrame:
     to the end of the range before, so that every document meets its neighbour.
     """
     spark = docs.sparkSession
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.count() // TASK_ROWS)
+    ranges = 4 * tasks
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300)).alias("place"))
     cuts = docs.approxQuantile("place", [i / ranges for i in range(1, ranges)], 0.1 / ranges)
     cut = Bucketizer(splits=[-math.inf, *sorted({0.0, *cuts}), math.inf], inputCol="place", outputCol="range")
     order = Window.orderBy("range")
-    firsts = stored(cut.transform(docs.select("place")).groupBy("range").agg(F.max("place").alias("first"))
+    firsts = stored(cut.transform(docs.select("doc_id", "place")).groupBy("range").agg(F.max("doc_id").alias("first"))
                     .select("first", F.coalesce(F.lead("range").over(order), F.min("range").over(Window.partitionBy()))
                             .alias("also_in")), "ranges")
-    dealt = (cut.transform(docs).join(firsts, F.col("place") == F.col("first"), "left")
-             .select("doc_id", "text", "place", F.explode(F.array_compact(F.array(
+    dealt = (cut.transform(docs).join(firsts, F.col("doc_id").eqNullSafe(F.col("first")), "left")
+             .select("doc_id", "text", F.explode(F.array_compact(F.array(
                  F.struct("range", F.lit(False).alias("is_copy")),
                  F.when(F.col("also_in").isNotNull(), F.struct(F.col("also_in").alias("range"), F.lit(True).alias("is_copy")))
-             ))).alias("to")).select("doc_id", "text", "place", "to.*"))
-    return (dealt.repartition(ranges // 4, "range")
-            .sortWithinPartitions("range", "is_copy", F.desc("place"), F.xxhash64("text"))
-            .select("doc_id", "text", "is_copy").mapInPandas(_compare_neighbours, RESULT))
+             ))).alias("to")).select("doc_id", "text", "to.*"))
+    return (dealt.repartition(tasks, "range")
+            .sortWithinPartitions("range", "is_copy", F.desc_nulls_last("doc_id"), F.xxhash64("text"))
+            .select(F.col("doc_id").cast("string").alias("doc_id"), "text", "is_copy").mapInPandas(_compare_neighbours, RESULT))
 
 
 def run_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import re
 from functools import lru_cache
 
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +23,15 @@ from pyspark.sql.window import Window
 from feedloom.llm.toxicity import held_out
 from feedloom.sources.tables import read_table
 
-#: Sample texts of each language, and the characters taken from each, to fill a dictionary.
-SAMPLE_TEXTS, SAMPLE_CHARS = 200, 400
-#: Places of a longer text that these characters come from.
-PIECES = 4
+#: Sample texts of each language that fill its dictionary, and their length at most.
+SAMPLE_TEXTS, SAMPLE_LONGEST = 60, 3000
 BLOCK_BYTES = 1024
 LEVEL = 6
 #: A choice is accepted if the second smallest size is larger by this share at least.
 LEAST_MARGIN = 0.02
 UNDETERMINED = "und"
 NO_LETTERS = re.compile(r"[\W\d_]+")
+LETTER = regex.compile(r"\p{L}")
 
 
 def letters(text: str | None) -> str:
@@ -39,28 +39,18 @@ def letters(text: str | None) -> str:
     return NO_LETTERS.sub(" ", (text or "").lower()).strip()
 
 
-def sample_of(text: Column, key: Column, chars: int) -> Column:
-    """Up to ``chars`` characters: a short text whole, else a piece of each of ``PIECES`` equal
-    parts, at a place set by a hash of ``key``, so that openings weigh no more than the rest."""
-    part, width = F.floor(F.char_length(text) / PIECES), chars // PIECES
-    pieces = [F.substr(text, (k * part + 1 + F.pmod(F.xxhash64(key, F.lit(k)), F.greatest(part - width + 1, F.lit(1)))).cast("int"), F.lit(width))
-              for k in range(PIECES)]
-    return F.when(F.char_length(text) <= chars, text).otherwise(F.concat_ws(" ", *pieces))
-
-
-def dictionaries(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
+def dictionaries(labelled: DataFrame, texts: int = SAMPLE_TEXTS, longest: int = SAMPLE_LONGEST) -> dict[str, bytes]:
     """Raw dictionary content per language, from rows with ``doc_id``, ``text`` and ``lang``.
 
-    Rows without text or language are left out. The sample is the first rows of each language in
-    the order of a hash, with pieces from all over each text, so its size is bounded by ``texts`` and ``chars`` times the number of languages.
+    Rows without text or language are left out. The sample is the first ``texts`` rows of each language in
+    the order of a hash, among those of up to ``longest`` characters. They are taken whole.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (labelled.where("lang IS NOT NULL AND text <> ''")
-              .select("lang", "doc_id", sample_of(F.col("text"), F.col("doc_id"), chars).alias("part"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts))
+    sample = (labelled.where("lang IS NOT NULL AND text <> ''").where(F.char_length("text") <= longest)
+              .select("lang", "text", F.row_number().over(order).alias("place")).where(F.col("place") <= texts))
     found: dict[str, bytes] = {}
     for row in sample.orderBy("lang", "place").collect():
-        found[row.lang] = found.get(row.lang, b"") + letters(row.part).encode() + b"\n"
+        found[row.lang] = found.get(row.lang, b"") + letters(row.text).encode() + b"\n"
     return found
 
 
@@ -80,7 +70,7 @@ def classify(text: str | None, languages: tuple[tuple[str, bytes], ...]) -> tupl
     A text without letters is ``und`` with margin 0, as is every text if there is no language.
     """
     data = letters(text).encode("utf-8", "surrogatepass")
-    if not languages or not data:
+    if not languages or not LETTER.search(text or ""):
         return UNDETERMINED, 0.0, False
     blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
     sizes = sorted((sum(len(c.compress(b)) for b in blocks), language) for language, c in _compressors(languages))
@@ -91,7 +81,7 @@ def classify(text: str | None, languages: tuple[tuple[str, bytes], ...]) -> tupl
 
 
 def language(text: Column | str, contents: dict[str, bytes]) -> Column:
-    """Struct of ``lang``, ``margin`` and ``accepted`` for a text column."""
+    """Struct of ``lang``, ``margin`` and ``accepted`` for a text column; see ``classify``."""
     languages = tuple(sorted(contents.items()))
 
     def classify_batch(texts: pd.Series) -> pd.DataFrame:

@@ -31,6 +31,8 @@ SMOOTHING = 1.0
 #: A feature is used if its log-count ratio is so many standard errors from zero.
 LEAST_EVIDENCE = 4.0
 REGULARISATION = 1e-3
+#: Intercept of a model that has learnt nothing, which scores every text close to 0.
+UNTAUGHT = -20.0
 #: From this score on a document counts as toxic.
 THRESHOLD = 0.3
 #: Characters hashed at a time, which bounds the memory a very long text takes.
@@ -71,7 +73,7 @@ def distinct_buckets(text: str | None, among: np.ndarray | None = None) -> np.nd
 
 @dataclass
 class ToxicityModel:
-    """Weight of every bucket and the intercept; both 0 if there was nothing to learn from."""
+    """Weight of every bucket and the intercept."""
 
     weights: np.ndarray
     intercept: float
@@ -106,15 +108,17 @@ def log_count_ratios(sample: DataFrame) -> np.ndarray:
 
 
 def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """A model from rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1; others are ignored)."""
+    """A model from rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1; others are ignored).
+
+    Without examples of both there is nothing to learn, and no text counts as toxic.
+    """
     chosen = (labelled.where("toxic IN (0, 1)").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     chosen = stored(chosen, "toxicity-sample-ids").withColumnsRenamed({"doc_id": "id", "toxic": "label"})
     sample = stored(labelled.join(chosen, labelled.doc_id == chosen.id, "left_semi").where("toxic IN (0, 1)")
                     .select("text", "toxic"), "toxicity-sample")
-    empty = ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
     if sample.select("toxic").distinct().count() < 2:
-        return empty
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), UNTAUGHT)
     ratios = sample.sparkSession.sparkContext.broadcast(log_count_ratios(sample))
 
     def scaled(text: str | None) -> SparseVector:
@@ -129,7 +133,7 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
-    """Score from 0 to 1 of a text column, higher for texts likelier to be toxic."""
+    """Score from 0 to 1 of a text column, higher for texts likelier to be toxic; NULL counts as empty."""
     shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
 
     def score_batch(texts: pd.Series) -> pd.Series:
@@ -158,6 +162,9 @@ def run_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pipeline stage: documents that score as toxic go."""
+    """Pipeline stage: documents that score as toxic go.
+
+    The others stay with all their columns, repeated rows among them. Without labels of both kinds all stay.
+    """
     model = train_on_labels(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(toxicity("text", model) < THRESHOLD)

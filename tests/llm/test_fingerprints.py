@@ -59,6 +59,7 @@ def test_short_texts_share_a_part():
 def test_neighbours(spark, parts):
     rng = random.Random(5)
     rows = [(i, text_of(rng, rng.randrange(0, 400))) for i in range(0, 60, 3)] + [(100, None), (101, "")]
+    rows += [(2 ** 60 + i, text_of(rng, 90)) for i in range(6)]         # too close to differ as floating-point numbers
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, part string")
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", parts)
@@ -72,6 +73,7 @@ def test_neighbours(spark, parts):
         r = out[i]
         assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
         assert (r.fingerprint, r.edited_fingerprint) == (str(fp.winnow(text)), str(fp.winnow(edited)))
+        assert r.near_edited == fp.winnow(text).likeness(fp.winnow(edited))
         assert r.near_next == fp.winnow(text).likeness(fp.winnow(following))
 
 

@@ -48,7 +48,8 @@ def test_toxicity_on_held_out_rows(spark, corpus):
 def test_toxicity_without_labels_or_rows(spark, corpus):
     docs = corpus.drop("toxic", "quality")
     model = toxicity.train_on_labels(docs, corpus.where("toxic = 0").select("doc_id", "toxic"))
-    assert model.score("anything") == model.score(None) == 0.5
+    assert model.score("anything") == model.score(None) < 1e-6
+    assert docs.where(toxicity.toxicity("text", model) < toxicity.THRESHOLD).count() == docs.count()
     assert docs.limit(0).select(toxicity.toxicity("text", model)).count() == 0
 
 
@@ -80,7 +81,7 @@ def test_dictionaries_learn_more_than_openings(spark):
     rows = [(i, "notice " * 100 + "inhalt " * 300, "bb") for i in range(20)]
     content = language_id.dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))["bb"]
     assert content.count(b"inhalt") > content.count(b"notice") > 0
-    assert len(content) <= 20 * (language_id.SAMPLE_CHARS + language_id.PIECES)
+    assert len(content) <= 20 * (language_id.SAMPLE_LONGEST + 1)
 
 
 def test_quality_on_held_out_rows(spark, corpus):
@@ -91,3 +92,22 @@ def test_quality_on_held_out_rows(spark, corpus):
     assert len(scores) == 904 and all(0 <= s <= 1 for s in scores.values())
     assert accuracy([(r.quality, int(scores[r.doc_id] >= quality.THRESHOLD)) for r in truth]) > 0.97
     assert {r.score for r in quality.score_quality(docs, labels.limit(0)).collect()} == {0.5}
+
+
+def test_texts_without_letters_have_no_language():
+    languages = (("aa", b"the and ing"), ("bb", b"der die und"))
+    for text in (None, "", "½ ②", "²³", "Ⅷ 12", "_ -", "\U0001f600"):
+        assert language_id.classify(text, languages) == ("und", 0.0, False)
+    assert language_id.classify("the ½", languages)[0] == "aa"
+
+
+def test_toxic_documents_go_and_all_others_stay(spark, tmp_path):
+    # Made-up insults; labels are read from the folder as the stage does.
+    rng = random.Random(2)
+    rows = [(k, prose(rng, "aa", 60) + (" grubnok grubnoks" * 2 if k % 4 == 0 else ""), "x") for k in range(600)]
+    docs = spark.createDataFrame([*rows, (None, None, None), rows[1]], "doc_id long, text string, score string")
+    spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(500)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    kept = toxicity.drop_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted([-1, 1, *(k for k in range(600) if k % 4)])
