@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from feedloom.session import ship_package
+
 CONTENT_TYPE = T.ArrayType(T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("value", T.StringType()),
@@ -95,7 +97,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema."""
+    """Read one stored table with its declared schema. Executors get the package, which Python functions over the rows need."""
+    ship_package(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
