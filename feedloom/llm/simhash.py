@@ -12,6 +12,10 @@ two in one half of the segments. Each fingerprint is therefore entered, for each
 in its own cell and in all cells one step away: two points that are two steps apart
 share a cell. The pairs of a cell are then verified on all 64 bits.
 
+The many fingerprints around one much copied text would give pairs by the square of their
+number. Those of at most two differing bits are therefore linked first, in linear work, and
+the grid only looks for links between the groups that this leaves.
+
 A dense cluster could fill a cell with many fingerprints. Cells above ``CROWDED`` are
 not paired up: their fingerprints are entered under every value that differs from them
 in at most two bits. Two fingerprints share such a value exactly if they differ in at
@@ -87,14 +91,14 @@ def _half_cells(half: Column) -> Column:
     return F.array_compact(F.array(own, *up, *down))
 
 
-def grid_cells(prints: DataFrame) -> DataFrame:
-    """Each ``fp`` entered in its cells of both halves: ``fp``, ``cell``."""
+def grid_cells(prints: DataFrame, *others: str) -> DataFrame:
+    """Each ``fp`` entered in its cells of both halves: ``fp``, ``cell`` and ``others``."""
     low = F.col("fp").bitwiseAND(F.lit(0xFFFFFFFF))
     high = F.shiftrightunsigned("fp", 32)
-    return (prints.select("fp", F.explode(F.array(F.struct(F.lit(0).cast("long").alias("side"), low.alias("bits")),
+    return (prints.select("fp", *others, F.explode(F.array(F.struct(F.lit(0).cast("long").alias("side"), low.alias("bits")),
                                                   F.struct(F.lit(1 << 32).alias("side"), high.alias("bits")))).alias("half"))
-            .select("fp", "half.side", F.explode(_half_cells(F.col("half.bits"))).alias("cell"))
-            .select("fp", (F.col("side") + F.col("cell")).alias("cell")))
+            .select("fp", *others, "half.side", F.explode(_half_cells(F.col("half.bits"))).alias("cell"))
+            .select("fp", *others, (F.col("side") + F.col("cell")).alias("cell")))
 
 
 def crowded_links(prints: DataFrame) -> DataFrame:
@@ -110,20 +114,46 @@ def crowded_links(prints: DataFrame) -> DataFrame:
             .where("a <> b"))
 
 
+def close_links(prints: DataFrame) -> DataFrame:
+    """Every ``fp`` linked to the smallest one that shares a value at most one bit from both.
+
+    Fingerprints of up to two differing bits share such a value, so these links connect them, in
+    linear work: 65 short rows each. No value is shared by more than 65 fingerprints.
+    """
+    bits = F.array(F.lit(0).cast("long"), *(F.expr(f"shiftleft(1L, {i})") for i in range(64)))
+    near = prints.select("fp", F.explode(bits).alias("bit")).select(F.col("fp").alias("b"), F.col("fp").bitwiseXOR(F.col("bit")).alias("near"))
+    shared = stored(near.groupBy("near").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a <> last").drop("last"), "shared-values")
+    return near.join(shared, "near").where("a <> b").select("a", "b").distinct()
+
+
 def fingerprint_links(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
-    """Links ``a``, ``b`` that connect all distinct ``fp`` of at most four differing bits.
+    """Links ``a``, ``b`` between the groups of distinct ``fp`` that at most four differing bits connect.
 
-    Pairs of ordinary cells are all returned; in cells of more than ``crowded`` members
-    the links returned connect the same fingerprints.
+    ``prints`` has ``fp`` and ``near_group``, the group that closer links have found for it. Only pairs
+    of different groups are returned, so copies around one text, which are all alike, give none. In cells of
+    more than ``crowded`` members the links returned connect the same fingerprints.
     """
-    cells = grid_cells(prints)
+    cells = grid_cells(prints.select("fp"))
     full = stored(cells.groupBy("cell").count().where(F.col("count") > crowded).select("cell"), "crowded-cells")
-    usual = cells.join(full, "cell", "left_anti")
-    a, b = usual.alias("a"), usual.alias("b")
-    pairs = (a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.fp") < F.col("b.fp"))
+    usual = grid_cells(prints, "near_group").join(full, "cell", "left_anti")
+    a, b = usual.alias("a"), usual.alias("b").hint("merge")
+    pairs = (a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.near_group") < F.col("b.near_group"))
                     & (F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= MAX_BITS))
-             .select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b")))
-    return pairs.unionAll(crowded_links(cells.join(full, "cell", "left_semi").select("fp").distinct()))
+             .select(F.col("a.near_group").alias("a"), F.col("b.near_group").alias("b")))
+    groups = prints.select(F.col("fp").alias("f"), "near_group")
+    linked = crowded_links(cells.join(full, "cell", "left_semi").select("fp").distinct())
+    far = (linked.join(groups.select(F.col("f").alias("a"), F.col("near_group").alias("group_a")), "a")
+           .join(groups.select(F.col("f").alias("b"), F.col("near_group").alias("group_b")), "b"))
+    return pairs.unionAll(far.select("group_a", "group_b"))
+
+
+def fingerprint_groups(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """Group of every distinct ``fp``: all that links of up to four differing bits connect have the same ``group``."""
+    close = connected_components(close_links(prints))
+    near = stored(prints.join(close, prints.fp == close.node, "left")
+                  .select("fp", F.coalesce("component", "fp").alias("near_group")), "near-groups")
+    far = connected_components(fingerprint_links(near, crowded))
+    return near.join(far, near.near_group == far.node, "left").select("fp", F.coalesce("component", "near_group").alias("group"))
 
 
 def near_duplicate_groups(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
@@ -136,14 +166,10 @@ def near_duplicate_groups(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """
     texts = stored(docs.select("doc_id", fingerprint("text").alias("fp")), "fingerprints")
     prints = stored(texts.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    links = stored(fingerprint_links(prints.select("fp"), crowded).distinct(), "fingerprint-links")
-    ids_a = prints.select(F.col("fp").alias("a"), F.col("first_id").alias("id_a"))
-    ids_b = prints.select(F.col("fp").alias("b"), F.col("first_id").alias("id_b"))
-    grown = connected_components(links.join(ids_a, "a").join(ids_b, "b")
-                                 .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
-    groups = stored(prints.join(grown, prints.first_id == grown.node, "left")
-                    .select("fp", F.coalesce("component", "first_id").alias("component_id")), "groups")
-    return texts.join(groups, "fp").select("doc_id", "fp", "component_id")
+    groups = stored(fingerprint_groups(prints.select("fp"), crowded), "fingerprint-groups")
+    smallest = prints.join(groups, "fp").groupBy("group").agg(F.min("first_id").alias("component_id"))
+    found = stored(groups.join(smallest, "group").select("fp", "component_id"), "groups")
+    return texts.join(found, "fp").select("doc_id", "fp", "component_id")
 
 
 def run_simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,19 +55,25 @@ def test_links_connect_what_all_pairs_connect(spark, crowded):
             for b in rng.sample(range(64), rng.choice([1, 2, 3, 4, 5, 6])):
                 centre ^= 1 << b
     signed = {p - (1 << 64) if p >> 63 else p: p for p in prints}
-    links = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in signed], "fp long"), crowded).collect()
-    assert all((signed[r.a] ^ signed[r.b]).bit_count() <= 4 for r in links)
-    reached = {p: p for p in prints}
-
-    def root(p):
-        while reached[p] != p:
-            p = reached[p]
-        return p
-
-    for r in links:
-        low, high = sorted((root(signed[r.a]), root(signed[r.b])))
-        reached[high] = low
-    assert {p: root(p) for p in prints} == groups([(p, p) for p in prints])
+    found = simhash.fingerprint_groups(spark.createDataFrame([(p,) for p in signed], "fp long"), crowded).collect()
+    smallest = {}
+    for r in found:
+        smallest[r.group] = min(signed[r.fp], smallest.get(r.group, 1 << 64))
+    assert len(found) == len(prints)
+    assert {signed[r.fp]: smallest[r.group] for r in found} == groups([(p, p) for p in prints])
+
+
+def test_near_copies_of_one_text_give_no_pairs(spark):
+    """Each of many fingerprints around one has a bounded number of links, however many there are."""
+    rng = random.Random(4)
+    centre, prints = rng.getrandbits(63), set()
+    while len(prints) < 900:
+        prints.add(centre ^ (1 << rng.randrange(63)) ^ (1 << rng.randrange(63)))
+    table = spark.createDataFrame([(p,) for p in prints], "fp long")
+    close = simhash.close_links(table)
+    assert close.count() <= 65 * len(prints)
+    near = table.join(simhash.connected_components(close), F.col("fp") == F.col("node")).select("fp", F.col("component").alias("near_group"))
+    assert near.count() == len(prints) and simhash.fingerprint_links(near).count() == 0
 
 
 def test_groups_of_documents(spark):
