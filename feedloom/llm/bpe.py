@@ -19,10 +19,11 @@ keeps the bytes of an unfinished character between calls.
 from __future__ import annotations
 
 import codecs
+import hashlib
 import json
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -46,7 +47,8 @@ SPACES = regex.compile(f"[{SPACE}]+")
 PIECE_BREAK = re.compile(rf" (?=[^{SPACE}])")
 #: Pieces (the text between two such spaces) up to this length are remembered with their ids.
 SHORT = 64
-REMEMBERED = 1 << 19
+#: Bytes that remembered pieces may take, about ``PIECE_BYTES`` of them for each piece beside its characters and ids.
+REMEMBERED, PIECE_BYTES = 128 << 20, 180
 #: Characters of text whose pieces are learnt together.
 LEARNED_CHARS = 1 << 21
 #: Characters given to the encoder at a time.
@@ -178,23 +180,29 @@ class KnownPieces(dict):
     def __init__(self, vocab: Vocabulary):
         super().__init__()
         self.vocab = vocab
+        self.size = 0
 
     def __missing__(self, piece: str) -> bytes:
         ids = b"".join([pack(encode_pretoken(self.vocab, p)) for p in PRETOKEN.findall(" " + piece)])
         if len(piece) <= SHORT:
-            self[piece] = ids
+            self._remember({piece: ids})
         return ids
 
+    def _remember(self, new: dict[str, bytes]) -> None:
+        size = sum(map(len, new)) + sum(map(len, new.values())) + PIECE_BYTES * len(new)
+        if self.size + size > REMEMBERED:
+            self.clear()
+            self.size = 0
+        self.update(new)
+        self.size += size
+
     def learn(self, pieces: set[str]) -> None:
-        """Work out the ids of many pieces in one go; forgets all others when memory is full."""
+        """Work out the ids of many pieces in one go."""
         new = [p for p in pieces if len(p) <= SHORT and p not in self]
-        if len(self) + len(new) > REMEMBERED:
-            self.clear()
-            new = [p for p in pieces if len(p) <= SHORT]
         parts = [[" " + p] if p.isalpha() else PRETOKEN.findall(" " + p) for p in new]
         words = list(set(chain.from_iterable(parts)))
         ids = dict(zip(words, self.vocab.merge_many([w.encode() for w in words])))
-        self.update((p, b"".join([ids[w] for w in own])) for p, own in zip(new, parts))
+        self._remember({p: b"".join([ids[w] for w in own]) for p, own in zip(new, parts)})
 
 
 def pack(ids: list[int]) -> bytes:
@@ -305,11 +313,19 @@ class Encoder:
         return ""
 
 
+def encode_slices(vocab: Vocabulary, text: str) -> Iterator[tuple[np.ndarray, bool]]:
+    """Ids of a text, read slice by slice, and whether they are the last ones."""
+    encoder = Encoder(vocab)
+    for at in range(0, max(1, len(text)), SLICE):
+        if at and at % LEARNED_CHARS == 0:
+            vocab.known.learn(set(PIECE_BREAK.split(text[at:at + LEARNED_CHARS])[1:]))
+        last = at + SLICE >= len(text)
+        yield np.frombuffer(encoder.feed(text[at:at + SLICE], last), np.int32), last
+
+
 def encode_text(vocab: Vocabulary, text: str) -> np.ndarray:
-    """Ids of a whole text, read slice by slice."""
-    encoder, starts = Encoder(vocab), range(0, max(1, len(text)), SLICE)
-    ids = [encoder.feed(text[i:i + SLICE], i == starts[-1]) for i in starts]
-    return np.frombuffer(b"".join(ids), np.int32)
+    """Ids of a whole text."""
+    return np.concatenate([ids for ids, _ in encode_slices(vocab, text)])
 
 
 class Decoder:
@@ -332,16 +348,23 @@ def decode_ids(vocab: Vocabulary, ids: np.ndarray) -> str:
     return "".join([decoder.feed(ids[i:i + SLICE].tolist(), i == starts[-1]) for i in starts])
 
 
+def learnt_texts(vocab: Vocabulary, texts: pa.Array) -> Iterator[str]:
+    """The texts, NULL as an empty one; their pieces are learnt for many texts at a time."""
+    waiting, size = [], 0
+    for k, text in enumerate(texts, 1):
+        waiting.append(text.as_py() or "")
+        size += len(waiting[-1])
+        if k == len(texts) or size > LEARNED_CHARS:
+            vocab.known.learn(set(chain.from_iterable(PIECE_BREAK.split(t[:LEARNED_CHARS])[1:] for t in waiting)))
+            yield from waiting
+            waiting, size = [], 0
+
+
 def encode(text: Column | str, vocabulary_file: str) -> Column:
     """Token ids of a text column. NULL counts as empty; an empty text has no ids."""
     def encode_batch(texts: pa.Array) -> pa.Array:
-        vocab, ids, waiting = vocabulary(vocabulary_file), [], []
-        for k, text in enumerate(texts, 1):
-            waiting.append(text.as_py() or "")
-            if k == len(texts) or sum(map(len, waiting)) > LEARNED_CHARS:
-                vocab.known.learn(set(chain.from_iterable(PIECE_BREAK.split(t)[1:] for t in waiting)))
-                ids += [encode_text(vocab, t) for t in waiting]
-                waiting = []
+        vocab = vocabulary(vocabulary_file)
+        ids = [encode_text(vocab, text) for text in learnt_texts(vocab, texts)]
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()),
                                         pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
@@ -359,6 +382,34 @@ def decode(ids: Column | str, vocabulary_file: str) -> Column:
     return F.arrow_udf(decode_batch, T.StringType())(ids)
 
 
+def digest_text(vocab: Vocabulary, text: str) -> tuple[int, str, str]:
+    """Number of ids, SHA-256 of the ids as decimals joined by commas, and SHA-256 of the text decoded from them.
+
+    No more than a slice of ids or decoded text is held at a time.
+    """
+    decoder, count, comma = Decoder(vocab), 0, ""
+    ids_digest, text_digest = hashlib.sha256(), hashlib.sha256()
+    for packed, last in encode_slices(vocab, text):
+        ids = packed.tolist()
+        if ids:
+            ids_digest.update((comma + ",".join(map(str, ids))).encode())
+            comma = ","
+        text_digest.update(decoder.feed(ids, last).encode())
+        count += len(ids)
+    return count, ids_digest.hexdigest(), text_digest.hexdigest()
+
+
+def token_digests(text: Column | str, vocabulary_file: str) -> Column:
+    """Struct of ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of a text column; NULL counts as empty."""
+    def digest_batch(texts: pa.Array) -> pa.Array:
+        vocab = vocabulary(vocabulary_file)
+        found = [digest_text(vocab, text) for text in learnt_texts(vocab, texts)]
+        names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+        return pa.StructArray.from_arrays([pa.array(column) for column in (zip(*found) if found else [[]] * 3)], names)
+
+    return F.arrow_udf(digest_batch, "n_tokens long, ids_sha256 string, decoded_sha256 string")(text)
+
+
 def default_vocabulary() -> str:
     """Path of the vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -366,12 +417,8 @@ def default_vocabulary() -> str:
 
 def run_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of ids and text."""
-    path = default_vocabulary()
     docs = read_table(spark, tables_dir, "documents")
-    ids = docs.select("doc_id", encode("text", path).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                      F.sha2(decode("ids", path), 256).alias("decoded_sha256"))
+    return docs.select("doc_id", token_digests("text", default_vocabulary()).alias("found")).select("doc_id", "found.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Encoding and decoding against the tokenizers library; all texts are made up."""
 
+import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -63,3 +65,28 @@ def test_columns(spark, library):
     assert all(r.ids == library.encode(r.text or "", add_special_tokens=False).ids and r.n_tokens == len(r.ids)
                for r in out)
     assert bpe.encode_documents(spark, docs.limit(0), "").count() == 0
+
+
+def test_digests_equal_those_of_the_whole_text(spark, library, vocab, monkeypatch):
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    rows = [(k, t) for k, t in enumerate([*ODD, None, "the same " * 3])]
+    found = spark.createDataFrame(rows, "doc_id long, text string").select(
+        "doc_id", bpe.token_digests("text", bpe.default_vocabulary()).alias("d")).select("doc_id", "d.*").collect()
+    monkeypatch.setattr(bpe, "SLICE", 50)
+    for row in found:
+        text = rows[row.doc_id][1] or ""
+        ids = library.encode(text, add_special_tokens=False).ids
+        want = (len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids, skip_special_tokens=False)))
+        assert tuple(row)[1:] == want == bpe.digest_text(vocab, text)
+
+
+def test_memory_does_not_grow_with_the_text(vocab):
+    def peak(text):
+        tracemalloc.start()
+        bpe.digest_text(vocab, text)
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return used
+
+    text = "It's the same text, again and again.\n" * 50_000
+    assert peak(text * 8) < 1.5 * peak(text * 3)
