@@ -1,11 +1,10 @@
 """Mixing sources of documents to target weights by entropy balancing.
 
-Each source is to give a set number of words. Among all ways to draw words that meet these
-constraints, entropy balancing takes the one closest to the corpus as it is. Its solution
-tilts every document's rate exponentially, exp(lambda of its source), where the lambdas
-minimise a convex dual. Newton's method finds them. A document has one source, so the
-dual's second derivatives form a diagonal and its sums over documents are the sources'
-sizes: after one distributed sum each source iterates by itself, in parallel.
+Each source is to give a set number of words. Among all document rates that meet these
+constraints, entropy balancing takes those closest to the corpus as it is. In its solution a
+document's rate is exp(lambda * size), with one lambda for each source, which minimises a convex dual; no rate
+exceeds ``MAX_COPIES``. Newton's method finds all lambdas at once: each step is one distributed sum
+over the numbers of documents per source and size. Bounds on both sides keep it from overshooting.
 
 Rates become whole copies without losing or gaining words: per source, sizes are rounded
 from the largest down, and what rounding leaves goes to the next smaller size. The
@@ -25,8 +24,8 @@ from feedloom.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
-#: From a rate of 1, lambda falls by at most one a step, so this reaches rates of exp(-40).
-NEWTON_STEPS = 50
+#: Newton's method stops when every source is this close to its target, or after so many steps.
+TOLERANCE, NEWTON_STEPS = 1e-6, 60
 WORD = r"[^\x20\x09-\x0D]+"
 #: Parts into which documents of one source and size are dealt to be numbered.
 PARTS = 4096
@@ -56,11 +55,38 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_c
         F.least(full.cast("double"), level * F.col("weight")))).select("source", "source_size", "target")
 
 
-def balancing_rate(size: Column, target: Column) -> Column:
-    """exp(lambda) at the minimum of the dual, size * exp(lambda) - target * lambda."""
-    step = lambda tilt, _: tilt - (size * F.exp(tilt) - target) / (size * F.exp(tilt))
-    tilt = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step)
-    return F.when((size > 0) & (target > 0), F.exp(tilt)).otherwise(F.lit(0.0))
+def balanced_rates(cells: DataFrame, targets: DataFrame) -> DataFrame:
+    """``cells`` (``source``, ``size``, ``rows``) with the ``rate`` at which documents of that size are taken.
+
+    Documents without words have a rate of 1. Lambda is kept for sizes relative to the source's average.
+    """
+    words = F.col("size") * F.col("rows")
+    unbounded = F.lit(float("inf"))
+    average = cells.groupBy("source").agg((F.greatest(F.sum(words), F.lit(1)) / F.sum("rows")).alias("average")).withColumnRenamed("source", "s")
+    state = targets.join(average, targets.source.eqNullSafe(average.s)).select(
+        F.col("source").alias("s"), "target", "average", F.lit(0.0).alias("tilt"), (-unbounded).alias("low"), unbounded.alias("high"))
+
+    def rated(state: DataFrame) -> DataFrame:
+        rate = F.least(F.lit(float(MAX_COPIES)), F.exp(F.col("tilt") * F.col("size") / F.col("average")))
+        return cells.join(state, cells.source.eqNullSafe(state.s)).withColumn("rate", rate)
+
+    for _ in range(NEWTON_STEPS):
+        slope = F.when(F.col("rate") < MAX_COPIES, words * F.col("rate") * F.col("size") / F.col("average"))
+        sums = rated(state).groupBy("s", "target", "average", "tilt", "low", "high").agg(
+            F.sum(words * F.col("rate")).alias("taken"), F.sum(slope).alias("slope"))
+        over = F.col("taken") > F.col("target")
+        sums = sums.withColumns({"met": F.abs(F.col("taken") - F.col("target")) <= TOLERANCE * F.col("target"),
+                                 "low": F.when(over, F.col("low")).otherwise(F.col("tilt")),
+                                 "high": F.when(over, F.col("tilt")).otherwise(F.col("high"))})
+        newton = F.col("tilt") - F.log(F.col("taken") / F.col("target")) * F.col("taken") / F.col("slope")
+        between = (F.when(F.col("high") == unbounded, F.col("tilt") * 2 + 1).when(F.col("low") == -unbounded, F.col("tilt") * 2 - 1)
+                   .otherwise((F.col("low") + F.col("high")) / 2))
+        moved = F.when(F.col("met"), F.col("tilt")).when((newton > F.col("low")) & (newton < F.col("high")), newton).otherwise(between)
+        state = stored(sums.select("s", "target", "average", moved.alias("tilt"), "low", "high", "met"), "balancing")
+        if state.where("NOT met").isEmpty():
+            break
+        state = state.drop("met")
+    return rated(state).select("source", "size", "rows", "rate")
 
 
 def copies_by_size(cells: pd.DataFrame) -> pd.DataFrame:
@@ -89,14 +115,11 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     sizes = stored(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), "source",
                                F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")),
                    "document-sizes")
-    targets = stored(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
-                     .withColumn("rate", balancing_rate(F.col("source_size"), F.col("target"))), "source-targets")
+    targets = stored(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))), "source-targets")
     part = F.pmod("text_key", F.lit(PARTS))
     parts = stored(sizes.groupBy("source", "size", part.alias("part")).agg(F.count("*").alias("rows")), "parts")
-    cells = parts.groupBy("source", "size").agg(F.sum("rows").alias("rows"))
-    same_source = cells.source.eqNullSafe(targets.source)
-    copies = (cells.join(targets, same_source).select(cells.source, "size", "rows", "rate")
-              .groupBy("source").applyInPandas(copies_by_size, "source string, size long, rows long, copies long"))
+    cells = stored(parts.groupBy("source", "size").agg(F.sum("rows").alias("rows")), "sizes")
+    copies = (balanced_rates(cells, targets).groupBy("source").applyInPandas(copies_by_size, "source string, size long, rows long, copies long"))
     before = Window.partitionBy("source", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("before", F.coalesce(F.sum("rows").over(before), F.lit(0))).drop("rows")
     copies, parts = copies.withColumnsRenamed({"source": "s", "size": "z"}), parts.withColumnsRenamed({"source": "s", "size": "z"})

@@ -3,8 +3,6 @@
 import math
 import random
 
-from pyspark.sql import functions as F
-
 from feedloom.llm import mixing
 
 
@@ -38,11 +36,31 @@ def test_targets(spark):
         assert all(math.isclose(found[s], expected[s], abs_tol=1e-6) for s in sizes), (sizes, found, expected)
 
 
-def test_rates_solve_the_dual(spark):
-    cases = [(1000, 3000.0), (1000, 1000.0), (10 ** 9, 5.0), (7, 0.0), (0, 0.0)]
-    rate = mixing.balancing_rate(F.col("size"), F.col("target"))
-    for r in spark.createDataFrame(cases, "size long, target double").withColumn("rate", rate).collect():
-        assert math.isclose(r.rate * r.size, r.target, rel_tol=1e-9)
+def plain_rates(sizes, target):
+    """Rates of one source's documents by halving the interval that holds lambda."""
+    rates = lambda tilt: [min(3.0, math.exp(min(700.0, tilt * size))) for size in sizes]
+    low, high = -800.0, 800.0
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (low, middle) if sum(map(float.__mul__, rates(middle), map(float, sizes))) > target else (middle, high)
+    return rates(low)
+
+
+def test_rates_equal_those_of_a_plain_solver(spark):
+    rng = random.Random(3)
+    sources = {"much less": ([1, 2, 3, 50, 400] * 5, 0.05), "less": ([rng.randrange(1, 99) for _ in range(50)], 0.6), "same": ([5, 6], 1.0),
+               "more": ([rng.randrange(1, 3000) for _ in range(50)], 1.7), "nearly all": ([7, 80, 900], 2.99), None: ([4, 4, 4], 3.0)}
+    cells = [(name, size, sizes.count(size)) for name, (sizes, _) in sources.items() for size in sorted(set(sizes))] + [("less", 0, 9), ("none", 0, 3)]
+    targets = [(name, sum(sizes) * share) for name, (sizes, share) in sources.items()] + [("none", 0.0)]
+    found = mixing.balanced_rates(spark.createDataFrame(cells, "source string, size long, rows long"),
+                                  spark.createDataFrame(targets, "source string, target double")).collect()
+    assert len(found) == len(cells)
+    for name, (sizes, share) in sources.items():
+        expected = dict(zip(sizes, plain_rates(sizes, sum(sizes) * share)))
+        for r in found:
+            if r.source == name and r.size:
+                assert math.isclose(r.rate, expected[r.size], rel_tol=1e-3, abs_tol=1e-4), (r, expected)
+    assert all(r.rate == 1 for r in found if r.size == 0)
 
 
 def test_mix_meets_targets_with_whole_documents(spark):
