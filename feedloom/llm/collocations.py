@@ -2,10 +2,11 @@
 
 A phrase can only be frequent if all shorter phrases inside it are. A sample of the documents
 proposes the frequent phrases. One pass over all documents then counts exactly every phrase whose
-two parts (all words but the last, all but the first) are proposed. That covers the proposed ones and their negative
-border, the shortest phrases that were not proposed. If a phrase of the border turns out frequent,
-longer ones built on it may have been missed: it is added to the proposals, and another pass
-counts what this newly admits. When nothing is added any more, no frequent phrase is missing.
+two parts (all words but the last, all but the first) are proposed. That covers the proposed ones
+and their negative border, the shortest phrases that were not proposed. If a phrase of the border
+turns out frequent, longer ones built on it may have been missed. It is added to the proposals, and
+an expansion pass counts what this newly admits, and what that admits in turn, up to the longest
+phrases. So no frequent phrase is missed, whatever the sample.
 
 Proposals travel as a table of bits of fixed size, which a phrase finds by its hash. Phrases that share a
 bit by chance are counted in vain, never wrongly. Counts are kept by the words themselves.
@@ -70,11 +71,6 @@ class Proposals:
         place = hashes >> np.uint64(64 - TABLE_BITS)
         return self.table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
 
-    def admit(self, hashes: np.ndarray) -> np.ndarray:
-        """For each phrase but the last, whether it and the next one, which overlap, are both proposed."""
-        has = self.has(hashes)
-        return has[:-1] & has[1:]
-
 
 class WordNumbers(dict):
     """Numbers words as they come. 0 stands for no word, 1 for the end of a piece."""
@@ -93,6 +89,7 @@ def count_block(lang: str, data: bytes, context: int, longest: int, now: Proposa
 
     ``data`` is folded text. Phrases that lie within its first ``context`` words are left out. Without
     ``before``, single words are counted as well, and all of them together as a phrase of no word.
+    With it, a phrase that is counted admits longer ones as if it were proposed.
     """
     numbers = WordNumbers()
     split = data.replace(b"\n", b" \n ").split(b" ")
@@ -101,7 +98,7 @@ def count_block(lang: str, data: bytes, context: int, longest: int, now: Proposa
     text = text[text != 0]
     words = [word.decode("utf-8", "surrogatepass") for word in numbers]
     word_hashes = np.fromiter((word_hash(lang, word) for word in numbers), np.uint64, len(numbers))[text]
-    hashes, inside = word_hashes, text != 1
+    hashes, inside, wanted = word_hashes, text != 1, np.zeros(len(text), bool)
     if before is None:
         counts = np.bincount(text[context:], minlength=2)
         counts[1] = 0
@@ -110,12 +107,16 @@ def count_block(lang: str, data: bytes, context: int, longest: int, now: Proposa
             yield lang, 1, words[number], int(counts[number])
     for size in range(2, min(longest, len(text)) + 1):
         inside = inside[:-1] & (text[size - 1:] != 1)
-        wanted = inside & now.admit(hashes)
+        both = now.has(hashes)
+        if before is not None:
+            both |= wanted
+        wanted = inside & both[:-1] & both[1:]
         if before is not None:
-            wanted &= ~before.admit(hashes)
-        wanted[:max(0, context - size + 1)] = False
+            known = before.has(hashes)
+            wanted &= ~(known[:-1] & known[1:])
         hashes = joined_hash(hashes[:-1], word_hashes[size - 1:])
         starts = np.flatnonzero(wanted)
+        starts = starts[starts + size > context]
         phrase = text[starts]
         for k in range(1, size):
             pairs = phrase << 32 | text[starts + k]
@@ -203,24 +204,19 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
 
     Single words are included, and one row of 0 words per language counts all word occurrences. ``docs``
     needs ``lang`` (NULL: ``und``) and ``text`` (NULL: empty); other columns are ignored, repeated rows
-    count each time. The sample decides how many passes are needed, never what they find.
+    count each time. The sample decides how much is counted, never what is found.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     needed = F.col("count") >= max(2, round(PROPOSED_SHARE * least * sample_share))
     sample = count_phrases(texts.sample(sample_share, seed=1), longest - 1, Proposals())
     proposals, _ = with_phrases(None, sample.where(needed & (F.col("words") > 0)))
-    before, found = None, []
-    while True:
-        counted = count_phrases(texts, longest, proposals, before)
-        found.append(stored(counted.where((F.col("count") >= least) | (F.col("words") == 0)), "frequent-phrases"))
-        before = proposals
-        proposals, border_failed = with_phrases(before, found[-1].where(F.col("words").between(1, longest - 1)))
-        if not border_failed:
-            break
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionAll(more)
-    return result
+    frequent = (F.col("count") >= least) | (F.col("words") == 0)
+    found = stored(count_phrases(texts, longest, proposals).where(frequent), "frequent-phrases")
+    more, border_failed = with_phrases(proposals, found.where(F.col("words").between(1, longest - 1)))
+    if border_failed:
+        expansion = count_phrases(texts, longest, more, before=proposals)
+        found = found.unionAll(stored(expansion.where(frequent), "expanded-phrases"))
+    return found
 
 
 def best_phrases(frequent: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> DataFrame:
