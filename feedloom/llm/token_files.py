@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
+from feedloom.llm.bpe import byte_symbols
 from feedloom.llm.entropy_coding import FrequencyTable, decode_ids, encode_ids
 from feedloom.session import run_dir
 from feedloom.sources.staging import stored
@@ -54,56 +55,64 @@ INDEX = "part int, file string, at long, bytes long, documents long, tokens long
 #: Characters of a text split into words at a time.
 SLICE = 1 << 20
 #: Words remembered with their ids, of this many characters at most.
-REMEMBERED, SHORT = 1 << 17, 32
-#: How the vocabulary splits lower-case text of ASCII characters.
-ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
+REMEMBERED, SHORT = 3 << 18, 32
+#: Characters whose letters, numbers and white space ``PARTS`` doesn't know.
+BEYOND_LATIN = re.compile("[^\x00-\u024f]")
+#: How the vocabulary splits lower-case text of the other characters.
+LETTERS, NUMBERS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u024f", "0-9\xb2\xb3\xb9\xbc-\xbe"
+PARTS = re.compile(f"[{LETTERS}]+|[{NUMBERS}]|'(?:s|t|re|ve|m|ll|d)|[^\t-\r \x85\xa0{LETTERS}{NUMBERS}]+")
 
 
-class WordIds(dict):
-    """Packed ids of words between spaces, encoded by the tokenizers library when first met.
+class Remembered(dict):
+    """Packed ids of words, worked out by ``encode`` when first met. Forgets all when it is full."""
 
-    The vocabulary drops white space and no token spans it, so a text's ids are those of its
-    words in order, and a frequent word is encoded once.
-    """
-
-    def __init__(self, path: str):
+    def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
-        self.library = Tokenizer.from_file(path)
-        self.library.no_truncation()
-        self.library.no_padding()
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.parts: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            ids = self._encode(part)
-            if len(part) <= SHORT:
-                if len(self.parts) >= REMEMBERED:
-                    self.parts.clear()
-                self.parts[part] = ids
-        return ids
+        self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and not any(map(word.__contains__, self.special)):
-            ids = b"".join(map(self._part, ASCII_PARTS.findall(word.lower())))
-        else:
-            ids = self._encode(word)
+        found = self.encode(word)
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(word) <= SHORT:
             if len(self) >= REMEMBERED:
                 self.clear()
             self[word] = ids
         return ids
 
+
+class WordIds:
+    """Encodes texts with the tokenizers library, frequent words only once.
+
+    The vocabulary drops white space and no token spans it, so a text's ids are those of its words
+    in order. Latin text is split here, and its parts go to the library's model. Words of text
+    with other characters or special tokens go through the whole library.
+    """
+
+    def __init__(self, path: str):
+        library = Tokenizer.from_file(path)
+        library.no_truncation()
+        library.no_padding()
+        symbols, model = byte_symbols(), library.model
+        self.special = [t.content for t in library.get_added_tokens_decoder().values()]
+
+        def encode_part(part: str) -> list[int]:
+            if not (part.isascii() and part.isalpha()):         # such letters stand for themselves
+                part = part.encode().decode("latin-1").translate(symbols)
+            return [token.id for token in model.tokenize(part)]
+
+        self.parts = Remembered(encode_part)
+        self.words = Remembered(lambda word: library.encode(word, add_special_tokens=False).ids)
+
     def of_text(self, text: str) -> bytes:
         out, at = [], 0
         while at < len(text):
             end = text.find(" ", at + SLICE)
             end = len(text) if end < 0 else end
-            out.append(b"".join(map(self.__getitem__, text[at:end].replace("\n", " ").split(" "))))
+            part = text[at:end]
+            if BEYOND_LATIN.search(part) or any(map(part.__contains__, self.special)):
+                out += map(self.words.__getitem__, part.replace("\n", " ").split(" "))
+            else:
+                out += map(self.parts.__getitem__, PARTS.findall(part.lower()))
             at = end
         return b"".join(out)
 

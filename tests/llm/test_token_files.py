@@ -44,7 +44,7 @@ def test_size_is_near_the_entropy():
 def test_ids_equal_the_library(vocabulary):
     library, known = Tokenizer.from_file(vocabulary), tf.word_ids(vocabulary)
     pick = random.Random(3)
-    parts = ["'", "S", "re", " ", "  ", "\n", "\t", "A", "the", "1", "Ⅷ", "!", "É", "日", "\xa0", "<|endoftext|>", "́", "\x00", "\x1f"]
+    parts = ["'", "S", "re", " ", "  ", "\n", "\t", "A", "the", "1", "Ⅷ", "!", "É", "ø", "¾", "İ", "\xad", "\x85", "日", "\xa0", "<|endoftext|>", "́", "\x00", "\x1f"]
     for text in [t or "" for t in ODD] + ["".join(pick.choices(parts, k=40)) for _ in range(500)]:
         assert np.frombuffer(known.of_text(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text[:80]
 
