@@ -34,13 +34,15 @@ LEAST_COUNT = 30
 SAMPLE_SHARE = 1 / 16
 #: A phrase is proposed from this share of the count that a just frequent one has in the sample on average.
 PROPOSED_SHARE = 0.75
-#: The table of proposals has 2^27 bits (16 MB), whatever the size of the corpus.
-TABLE_BITS = 27
+#: The table of proposals has 2^26 bits (8 MB), whatever the size of the corpus.
+TABLE_BITS = 26
 TOP = 2000
 #: A phrase goes if a longer one around it is at least this often, in hundredths of its count.
 COVERED_SHARE = 80
 #: Bytes of text whose phrases are counted together.
 BLOCK = 1 << 22
+#: Phrases handed over to Spark at a time.
+ROWS = 20_000
 UNKNOWN = "und"
 
 #: Upper case to lower case; what ends a piece becomes a line feed, a tab a space.
@@ -84,8 +86,8 @@ class WordNumbers(dict):
 
 
 def count_block(lang: str, data: bytes, context: int, longest: int, now: Proposals,
-                before: Proposals | None) -> Iterator[tuple[str, int, str, int]]:
-    """Counts of all phrases that ``now`` admits and ``before`` did not: language, words, phrase, count.
+                before: Proposals | None) -> Iterator[tuple[int, list[str], np.ndarray]]:
+    """Counts of all phrases that ``now`` admits and ``before`` did not: words per phrase, phrases and their counts.
 
     ``data`` is folded text. Phrases that lie within its first ``context`` words are left out. Without
     ``before``, single words are counted as well, and all of them together as a phrase of no word.
@@ -102,9 +104,9 @@ def count_block(lang: str, data: bytes, context: int, longest: int, now: Proposa
     if before is None:
         counts = np.bincount(text[context:], minlength=2)
         counts[1] = 0
-        yield lang, 0, "", int(counts.sum())
-        for number in np.flatnonzero(counts).tolist():
-            yield lang, 1, words[number], int(counts[number])
+        seen = np.flatnonzero(counts)
+        yield 0, [""], counts.sum(keepdims=True)
+        yield 1, [words[number] for number in seen.tolist()], counts[seen]
     for size in range(2, min(longest, len(text)) + 1):
         inside = inside[:-1] & (text[size - 1:] != 1)
         both = now.has(hashes)
@@ -123,8 +125,10 @@ def count_block(lang: str, data: bytes, context: int, longest: int, now: Proposa
             if k < size - 1:
                 phrase = np.unique(pairs, return_inverse=True)[1]
         _, first, counts = np.unique(pairs, return_index=True, return_counts=True)
-        for at, count in zip(starts[first].tolist(), counts.tolist()):
-            yield lang, size, " ".join([words[n] for n in text[at:at + size].tolist()]), count
+        starts = starts[first]
+        for at in range(0, len(starts), ROWS):
+            columns = [map(words.__getitem__, text[starts[at:at + ROWS] + k].tolist()) for k in range(size)]
+            yield size, list(map(" ".join, zip(*columns))), counts[at:at + ROWS]
 
 
 def blocks(rows: Iterator[tuple[str, str]], longest: int) -> Iterator[tuple[str, bytes, int]]:
@@ -165,10 +169,10 @@ def count_phrases(texts: DataFrame, longest: int, now: Proposals, before: Propos
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()))
         for lang, data, context in blocks(rows, longest):
-            found = list(count_block(lang, data, context, longest, *shared.value))
-            if found:
-                columns = [pa.array(c, t) for c, t in zip(zip(*found), (pa.string(), pa.int32(), pa.string(), pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "count"])
+            for words, phrases, counts in count_block(lang, data, context, longest, *shared.value):
+                of_all = [pa.repeat(pa.scalar(lang), len(phrases)), pa.repeat(pa.scalar(words, pa.int32()), len(phrases))]
+                yield pa.RecordBatch.from_arrays([*of_all, pa.array(phrases, pa.string()), pa.array(counts, pa.int64())],
+                                                 ["lang", "words", "phrase", "count"])
 
     return texts.mapInArrow(count, COUNTS).groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
 
@@ -188,7 +192,7 @@ def phrase_place(lang: Column | str, phrase: Column | str) -> Column:
 
 
 def with_phrases(proposals: Proposals | None, phrases: DataFrame) -> tuple[Proposals, bool]:
-    """The proposals with ``phrases`` added, and whether that changed anything. At most 2^21 short rows reach the driver."""
+    """The proposals with ``phrases`` added, and whether that changed anything. At most 2^20 short rows reach the driver."""
     place = phrases.select(phrase_place("lang", "phrase").alias("place"))
     cells = (place.groupBy(F.shiftright("place", 6).alias("cell"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 AS int))")).alias("bits")).toPandas())
