@@ -119,16 +119,23 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
                     .select("text", "toxic"), "toxicity-sample")
     if sample.select("toxic").distinct().count() < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), UNTAUGHT)
-    ratios = sample.sparkSession.sparkContext.broadcast(log_count_ratios(sample))
+    ratios = log_count_ratios(sample)
+    # Only features with a ratio take part, so the regression numbers those.
+    used = np.flatnonzero(ratios)
+    number = np.zeros(len(ratios), np.int32)
+    number[used] = np.arange(len(used))
+    shared, size = sample.sparkSession.sparkContext.broadcast((ratios, number)), max(1, len(used))
 
     def scaled(text: str | None) -> SparseVector:
-        buckets = np.sort(distinct_buckets(text, ratios.value)).astype(np.int32)
-        return SparseVector(1 << BUCKET_BITS, buckets, ratios.value[buckets])
+        ratios, number = shared.value
+        buckets = np.sort(distinct_buckets(text, ratios)).astype(np.int32)
+        return SparseVector(size, number[buckets], ratios[buckets])
 
     features = stored(sample.select(F.udf(scaled, VectorUDT())("text").alias("features"),
                                     F.col("toxic").cast("double").alias("label")), "toxicity-features")
     fitted = LogisticRegression(regParam=REGULARISATION, standardization=False, maxIter=60).fit(features)
-    weights = (fitted.coefficients.toArray() * ratios.value).astype(np.float32)
+    weights = np.zeros(len(ratios), np.float32)
+    weights[used] = fitted.coefficients.toArray()[:len(used)] * ratios[used]
     return ToxicityModel(weights, float(fitted.intercept))
 
 
