@@ -86,8 +86,8 @@ class WordNumbers(dict):
 
 
 def count_block(lang: str, data: bytes, context: int, longest: int, now: Proposals,
-                before: Proposals | None) -> Iterator[tuple[int, list[str], np.ndarray]]:
-    """Counts of all phrases that ``now`` admits and ``before`` did not: words per phrase, phrases and their counts.
+                before: Proposals | None) -> Iterator[tuple[list[str], np.ndarray]]:
+    """Counts of all phrases that ``now`` admits and ``before`` did not: phrases, each behind ``lang`` and a tab, and their counts.
 
     ``data`` is folded text. Phrases that lie within its first ``context`` words are left out. Without
     ``before``, single words are counted as well, and all of them together as a phrase of no word.
@@ -99,14 +99,15 @@ def count_block(lang: str, data: bytes, context: int, longest: int, now: Proposa
     del split
     text = text[text != 0]
     words = [word.decode("utf-8", "surrogatepass") for word in numbers]
+    first_words = [f"{lang}\t{word}" for word in words]
     word_hashes = np.fromiter((word_hash(lang, word) for word in numbers), np.uint64, len(numbers))[text]
     hashes, inside, wanted = word_hashes, text != 1, np.zeros(len(text), bool)
     if before is None:
         counts = np.bincount(text[context:], minlength=2)
         counts[1] = 0
         seen = np.flatnonzero(counts)
-        yield 0, [""], counts.sum(keepdims=True)
-        yield 1, [words[number] for number in seen.tolist()], counts[seen]
+        yield [f"{lang}\t"], counts.sum(keepdims=True)
+        yield [first_words[number] for number in seen.tolist()], counts[seen]
     for size in range(2, min(longest, len(text)) + 1):
         inside = inside[:-1] & (text[size - 1:] != 1)
         both = now.has(hashes)
@@ -127,8 +128,8 @@ def count_block(lang: str, data: bytes, context: int, longest: int, now: Proposa
         _, first, counts = np.unique(pairs, return_index=True, return_counts=True)
         starts = starts[first]
         for at in range(0, len(starts), ROWS):
-            columns = [map(words.__getitem__, text[starts[at:at + ROWS] + k].tolist()) for k in range(size)]
-            yield size, list(map(" ".join, zip(*columns))), counts[at:at + ROWS]
+            columns = [map((words if k else first_words).__getitem__, text[starts[at:at + ROWS] + k].tolist()) for k in range(size)]
+            yield list(map(" ".join, zip(*columns))), counts[at:at + ROWS]
 
 
 def blocks(rows: Iterator[tuple[str, str]], longest: int) -> Iterator[tuple[str, bytes, int]]:
@@ -169,12 +170,15 @@ def count_phrases(texts: DataFrame, longest: int, now: Proposals, before: Propos
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()))
         for lang, data, context in blocks(rows, longest):
-            for words, phrases, counts in count_block(lang, data, context, longest, *shared.value):
-                of_all = [pa.repeat(pa.scalar(lang), len(phrases)), pa.repeat(pa.scalar(words, pa.int32()), len(phrases))]
-                yield pa.RecordBatch.from_arrays([*of_all, pa.array(phrases, pa.string()), pa.array(counts, pa.int64())],
-                                                 ["lang", "words", "phrase", "count"])
-
-    return texts.mapInArrow(count, COUNTS).groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
+            for phrases, counts in count_block(lang, data, context, longest, *shared.value):
+                yield pa.RecordBatch.from_arrays([pa.array(phrases, pa.string()), pa.array(counts, pa.int64())], ["key", "count"])
+
+    # One key of language and phrase is cheaper to group by than several columns. No word holds a tab or a space.
+    phrase = F.substring_index("key", "\t", -1)
+    lang = F.substring("key", F.lit(1), F.char_length("key") - F.char_length(phrase) - 1)
+    words = F.when(phrase == "", 0).otherwise(F.char_length(phrase) - F.char_length(F.replace(phrase, F.lit(" "))) + 1)
+    return (texts.mapInArrow(count, "key string, count long").groupBy("key").agg(F.sum("count").alias("count"))
+            .select(lang.alias("lang"), words.alias("words"), phrase.alias("phrase"), "count"))
 
 
 def phrase_place(lang: Column | str, phrase: Column | str) -> Column:
