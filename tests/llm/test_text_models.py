@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from feedloom.llm import language_id, quality, toxicity
@@ -94,6 +95,28 @@ def test_quality_on_held_out_rows(spark, corpus):
     assert {r.score for r in quality.score_quality(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_quality_by_wording_alone(spark):
+    # Made-up texts of the same words, source and length; only which words follow each other differs.
+    rng = random.Random(4)
+    rows = []
+    for i in range(1200):
+        pairs, good = [["red", "fox"], ["old", "mill"], ["wet", "road"], ["tall", "tree"]], int(rng.random() < 0.5)
+        words = [w for pair in rng.choices(pairs, k=30) for w in (pair if good else pair[::-1])]
+        rows.append((i, " ".join(words), "aa", "one", good))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, quality int")
+    labels = table.where(~toxicity.held_out("doc_id") & (table.doc_id % 2 == 0)).select("doc_id", "quality")
+    scores = {r.doc_id: r.score for r in quality.score_quality(table, labels).collect()}
+    assert accuracy([(good, int(scores[i] >= quality.THRESHOLD)) for i, _, _, _, good in rows]) > 0.97
+
+
+def test_scores_of_all_texts_follow_the_trained_view(spark):
+    texts = [None, "", "One two one two.", "Caf\u00e9 | menu!! " * 400]
+    weights = np.random.default_rng(5).normal(size=quality.MEASURES + (1 << quality.WORDING_BITS))
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string")
+    found = {r.k: r.margin for r in rows.select("k", quality.text_margin("text", weights, 0.5).alias("margin")).collect()}
+    assert found == pytest.approx({k: 0.5 + quality.text_vector(text).dot(weights) for k, text in enumerate(texts)})
+
+
 def test_texts_without_letters_have_no_language():
     languages = (("aa", b"the and ing"), ("bb", b"der die und"))
     for text in (None, "", "½ ②", "²³", "Ⅷ 12", "_ -", "\U0001f600"):
