@@ -1,26 +1,21 @@
 """Noun phrases and seed-steered keywords of article bodies.
 
-Both use simple, deterministic defaults in place of trained models: noun
-phrases come from a rule-based tagger (capitalisation, stop words, suffixes)
-whose adjacent tags are merged, and keyword embeddings are hashed character
-trigram vectors. They reproduce the shape of the results, not a trained
-model's exact output.
+Noun phrases come from a rule-based tagger (capitalisation, stop words, suffixes)
+whose adjacent tags are merged. Keywords are ranked by word vectors that are learnt
+from the articles themselves.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Callable, Sequence
-from functools import lru_cache, partial
-from itertools import islice
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.articles import populated
+from feedloom.operators.word_vectors import WORD, WordVectors, learn_word_vectors, place, unit
 from feedloom.session import ship_package
 from feedloom.sources.tables import Tables
 
@@ -56,9 +51,8 @@ VERBS = (
     "write wrote"
 ).split()
 
-_STOP_PATTERN = "^(?:" + "|".join(STOP_WORDS) + ")$"
-# Listed verbs, participles (but not nouns such as "speed" or "building") and adverbs.
-_VERB_PATTERN = "^(?:" + "|".join(VERBS) + r")$|[^e]ed$|(?<!^.|build|meet|even|morn)ing$|[^aeiou](?<!supp|assemb|^f)ly$"
+# Participles (but not nouns such as "speed" or "building") and adverbs.
+_VERB_PATTERN = r"[^e]ed$|(?<!^.|build|meet|even|morn)ing$|[^aeiou](?<!supp|assemb|^f)ly$"
 _ADJ_PATTERN = "(?:" + "|".join(ADJECTIVE_SUFFIXES) + ")$"
 
 
@@ -71,9 +65,9 @@ def _tag(tok: Column, prev: Column, following: Column) -> Column:
     sentence_start = prev.isNull() | prev.rlike(r"^[.!?]$")
     capital = tok.rlike(r"^\p{Lu}")
     named = ~sentence_start | F.coalesce(following.rlike(r"^\p{Lu}"), F.lit(False))
-    return (F.when(tok.rlike(r"^[.!?]$") | lower.rlike(_STOP_PATTERN) | (F.length(tok) < 2), F.lit("X"))
+    return (F.when(tok.rlike(r"^[.!?]$") | lower.isin(STOP_WORDS) | (F.length(tok) < 2), F.lit("X"))
             .when(capital & named, F.lit("P"))
-            .when(lower.rlike(_VERB_PATTERN), F.lit("X"))
+            .when(lower.isin(VERBS) | lower.rlike(_VERB_PATTERN), F.lit("X"))
             .when(lower.rlike(_ADJ_PATTERN), F.lit("J"))
             .otherwise(F.lit("N")))
 
@@ -116,58 +110,38 @@ def run_noun_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- keywords
 
-DIMENSIONS = 1024
-WORD = re.compile(r"\b\w\w+\b")
 IGNORED = frozenset(STOP_WORDS)
 
 
-@lru_cache(maxsize=1 << 17)
-def trigram_vector(word: str) -> tuple[np.ndarray, np.ndarray, float]:
-    """Hashed dimensions of a word's character trigrams, how often each occurs, and the vector's length."""
-    padded = f"<{word}>"
-    dims = Counter(xxhash.xxh64_intdigest(padded[i:i + 3].encode(), 42) % DIMENSIONS
-                   for i in range(max(1, len(padded) - 2)))
-    counts = np.array(list(dims.values()), float)
-    return np.array(list(dims)), counts, float(np.sqrt(counts @ counts))
-
-
-def unit(vector: np.ndarray) -> np.ndarray:
-    return vector / (np.sqrt(vector @ vector) or 1.0)
-
-
-def text_keywords(text: str | None, seeds: Sequence[str], top: int, seed_weight: float) -> list[tuple[str, float]]:
-    """The ``top`` words nearest to the text's vector blended with that of ``seeds``; ties by code point."""
-    words = Counter(WORD.findall((text or "").lower()))
+def text_keywords(text: str | None, vectors: WordVectors, seeds: Sequence[str], top: int,
+                  seed_weight: float) -> list[tuple[str, float]]:
+    """The ``top`` words nearest to the text's direction blended with that of ``seeds``; ties by code point."""
+    words = Counter(word for word in WORD.findall((text or "").lower()) if word not in IGNORED and not word[0].isdigit())
     if not words:
         return []
-    dims, counts, lengths = zip(*map(trigram_vector, words))
-    sizes = np.array([len(d) for d in dims])
-    dims, counts = np.concatenate(dims), np.concatenate(counts)
-    own = np.bincount(dims, counts * np.repeat(list(words.values()), sizes), DIMENSIONS)
-    wanted = np.zeros(DIMENSIONS)
-    for seed in seeds:
-        seed_dims, seed_counts, _ = trigram_vector(seed)
-        wanted[seed_dims] += seed_counts
-    aim = unit((1 - seed_weight) * unit(own) + seed_weight * unit(wanted))
-    scores = np.round(np.add.reduceat(aim[dims] * counts, np.cumsum(sizes) - sizes) / np.array(lengths), 4)
+    wanted = vectors.mean(word for seed in seeds for word in WORD.findall(seed.lower()))
+    aim = unit((1 - seed_weight) * vectors.mean(words, words.values()) + seed_weight * wanted)
+    scores = np.round(vectors.vectors[[place(word) for word in words]].astype(float) @ aim, 4) + 0.0
     ranked = sorted(zip((-scores).tolist(), words))
-    usable = ((word, -score) for score, word in ranked if word not in IGNORED and not word[0].isdigit())
-    return list(islice(usable, top))
+    return [(word, 0.0 - score) for score, word in ranked[:top]]
 
 
 def seeded_keywords(articles: DataFrame, column: str = "cleaned_content", top: int = 5,
                     seeds: Sequence[str] = SEED_KEYWORDS, seed_weight: float = 0.25,
-                    keywords: Callable[[str | None], list[tuple[str, float]]] | None = None) -> DataFrame:
-    """Top ``top`` words per article by cosine similarity to the article vector blended
-    with the seed vector (weights 3:1).
+                    keywords: Callable[[str | None], list[tuple[str, float]]] | None = None,
+                    corpus: DataFrame | None = None) -> DataFrame:
+    """Top ``top`` words per article by similarity to the article blended with the seeds (weights 3:1).
 
-    Each article is scored where it lies, in Arrow batches, so nothing is shuffled.
-    ``keywords`` can replace the scoring by a model's: it maps a text to ranked
-    (keyword, score) pairs.
+    Word vectors are learnt from ``corpus``, by default the articles themselves. Each article is then
+    scored where it lies, in Arrow batches. ``keywords`` can replace the scoring by a model's: it maps
+    a text to ranked (keyword, score) pairs.
     """
+    spark = articles.sparkSession
+    ship_package(spark)
     if keywords is None:
-        keywords = partial(text_keywords, seeds=tuple(seeds), top=top, seed_weight=seed_weight)
-    ship_package(articles.sparkSession)
+        learnt = learn_word_vectors(articles if corpus is None else corpus, column, IGNORED)
+        shared = spark.sparkContext.broadcast(learnt)
+        keywords = lambda text: text_keywords(text, shared.value, seeds, top, seed_weight)
     find = F.pandas_udf(lambda texts: texts.map(keywords), "array<struct<keyword: string, score: double>>")
     return articles.select("table_id", F.posexplode(find(F.col(column))).alias("place", "found")) \
         .select("table_id", (F.col("place") + 1).alias("rank"), "found.keyword", "found.score")

@@ -67,7 +67,7 @@ def enrich_latest_batch(spark: SparkSession, landed: DataFrame, labels: DataFram
     chunks in order and summaries, all keyed by ``table_id``."""
     batch = _persist(clean_latest_batch(landed), f"{folder}/batch")
     nouns = enrich.article_noun_phrases(batch).withColumnRenamed("noun_phrases", "content_nouns")
-    kw = enrich.seeded_keywords(batch).groupBy("table_id").agg(
+    kw = enrich.seeded_keywords(batch, corpus=populated(landed)).groupBy("table_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "keyword", "score"))).alias("k")) \
         .select("table_id", F.col("k.keyword").alias("content_keywords"),
                 F.col("k.score").alias("keyword_scores"))

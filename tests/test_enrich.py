@@ -29,6 +29,18 @@ def test_keywords_keep_accents_and_follow_seeds(spark):
     assert {r.table_id for r in found} == {1, 2}
 
 
+def test_keywords_follow_meaning_not_spelling(spark):
+    # Made-up reports: the harbor's come with boats and tides, the market's with apples and bread.
+    subjects = ["harbor quay ferry tide", "market apple bread stall"]
+    rows = [(i, f"{subjects[i % 2]} report{i} today") for i in range(60)] + [(100, "ferry apple"), (101, "tide bread")]
+    articles = spark.createDataFrame(rows, "table_id long, cleaned_content string")
+    for seed, first in (("harbor", ["ferry", "tide"]), ("market", ["apple", "bread"])):
+        found = enrich.seeded_keywords(articles, seeds=[seed], seed_weight=0.5).where("table_id >= 100 AND rank = 1")
+        assert [r.keyword for r in found.orderBy("table_id").collect()] == first
+    again = enrich.seeded_keywords(articles.repartition(7))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, enrich.seeded_keywords(articles).collect()))
+
+
 def test_keywords_of_another_model(spark):
     rows = spark.createDataFrame([(1, "some text")], "table_id long, cleaned_content string")
     found = enrich.seeded_keywords(rows, keywords=lambda text: [(text[:4], 0.5)]).collect()
