@@ -39,6 +39,8 @@ THRESHOLD = 0.5
 #: Most labelled documents to learn from, and most others in the pool on which the views teach each other.
 LABELLED_ROWS = 50_000
 POOL_ROWS = 20_000
+#: The rows to learn from are bounded, so few partitions hold them; every training step visits each.
+SAMPLE_PARTITIONS = 8
 METADATA_FEATURES = 1 << 10
 #: Words and pairs of words share 2^14 features by their hash.
 WORDING_BITS = 14
@@ -134,7 +136,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, labelled_rows: int, pool_r
     rows = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
     calibrates = F.crc32(F.concat(F.lit("calibration"), F.col("doc_id").cast("string"))) % 4 == 0
     rows = rows.select("*", calibrates.alias("calibrates"), F.udf(text_vector, VectorUDT())("text").alias("text_view"))
-    return stored(with_metadata(rows, "label", "calibrates", "text_view"), "quality-sample")
+    return stored(with_metadata(rows, "label", "calibrates", "text_view"), "quality-sample").coalesce(SAMPLE_PARTITIONS)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, labelled_rows: int = LABELLED_ROWS,
