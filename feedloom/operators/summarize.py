@@ -3,7 +3,7 @@ model's context, map-reduce for the rest.
 
 The model is a *backend*: any picklable callable that takes a list of prompts
 and returns one reply string per prompt (``{"summary": "..."}`` JSON). It runs
-inside ``mapInPandas`` on executors, one Arrow batch of prompts per call, so a
+inside ``mapInArrow`` on executors, up to a megabyte of prompts per call, so a
 remote model can be called with batched requests and a local one loaded once
 per worker. Replies are stored before use, so a retried task does not call the
 model again for data already written.
@@ -21,12 +21,13 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom.functions import tokens
+from feedloom.functions.batches import in_parts
 from feedloom.functions.replies import summary_field
 from feedloom.operators.chunks import article_chunks
 from feedloom.operators.terms import ONE_PASS_LIMIT, route
@@ -90,20 +91,17 @@ class CaseNumbers:
 
 
 def call_model(prompts: DataFrame, backend: Backend | None = None, prompt_col: str = "prompt") -> DataFrame:
-    """Adds ``reply`` to every row by calling ``backend`` on Arrow batches of prompts."""
+    """Adds ``reply`` to every row by calling ``backend`` on about a megabyte of prompts at a time."""
     ship_package()
     backend = backend or KeySentences()
     schema = T.StructType(list(prompts.schema.fields) + [T.StructField("reply", T.StringType())])
-    names = prompts.columns
 
-    def _call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            replies = backend([p if p is not None else "" for p in pdf[prompt_col].tolist()]) if len(pdf) else []
-            out = pdf[names].copy()
-            out["reply"] = replies
-            yield out
+    def _call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_parts(batches):
+            replies = backend([p if p is not None else "" for p in part[prompt_col].to_pylist()]) if len(part) else []
+            yield part.append_column("reply", pa.array(replies, pa.string()))
 
-    return prompts.mapInPandas(_call, schema)
+    return prompts.mapInArrow(_call, schema)
 
 
 def _persist(df: DataFrame, folder: str, name: str) -> DataFrame:

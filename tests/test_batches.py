@@ -2,11 +2,14 @@
 
 All texts here are made up for the tests."""
 
+import json
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from feedloom.functions import tokens
 from feedloom.functions.batches import PART_BYTES, in_parts
+from feedloom.operators import summarize
 
 
 def texts(spark, rows=400, length=10_000):
@@ -25,3 +28,14 @@ def test_tokens_are_counted_in_parts(spark, monkeypatch):
     monkeypatch.setattr(tokens, "count_tokens_py", lambda part, encoding: [sum(map(len, part))] * len(part))
     sizes = [r[0] for r in texts(spark).select(tokens.token_count(F.col("body"))).collect()]
     assert len(sizes) == 400 and max(sizes) <= PART_BYTES
+
+
+def prompt_sizes(prompts):
+    """A backend that replies with the length of all prompts it was given together."""
+    return [json.dumps({"summary": str(sum(map(len, prompts)))})] * len(prompts)
+
+
+def test_the_model_gets_prompts_in_parts(spark):
+    asked = texts(spark).withColumnRenamed("body", "prompt")
+    sizes = [int(json.loads(r.reply)["summary"]) for r in summarize.call_model(asked, lambda p: prompt_sizes(p)).collect()]
+    assert len(sizes) == 400 and max(sizes) <= PART_BYTES
