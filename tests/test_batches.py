@@ -30,6 +30,12 @@ def test_tokens_are_counted_in_parts(spark, monkeypatch):
     assert len(sizes) == 400 and max(sizes) <= PART_BYTES
 
 
+def test_texts_are_truncated_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "truncate_tokens_py", lambda part, limit, encoding: [str(sum(map(len, part)))] * len(part))
+    sizes = [int(r[0]) for r in texts(spark).select(tokens.truncate_to_tokens(F.col("body"), 9)).collect()]
+    assert len(sizes) == 400 and max(sizes) <= PART_BYTES
+
+
 def prompt_sizes(prompts):
     """A backend that replies with the length of all prompts it was given together."""
     return [json.dumps({"summary": str(sum(map(len, prompts)))})] * len(prompts)
