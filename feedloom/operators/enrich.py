@@ -8,12 +8,14 @@ from the articles themselves.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedloom.functions.batches import in_parts
 from feedloom.operators.articles import populated
 from feedloom.operators.word_vectors import WORD, WordVectors, learn_word_vectors, place, unit
 from feedloom.session import ship_package
@@ -142,7 +144,14 @@ def seeded_keywords(articles: DataFrame, column: str = "cleaned_content", top: i
         learnt = learn_word_vectors(articles if corpus is None else corpus, column, IGNORED)
         shared = spark.sparkContext.broadcast(learnt)
         keywords = lambda text: text_keywords(text, shared.value, seeds, top, seed_weight)
-    find = F.pandas_udf(lambda texts: texts.map(keywords), "array<struct<keyword: string, score: double>>")
+
+    @F.arrow_udf("array<struct<keyword: string, score: double>>")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        found = pa.list_(pa.struct({"keyword": pa.string(), "score": pa.float64()}))
+        for part in in_parts(batches):
+            yield pa.array([[{"keyword": word, "score": score} for word, score in keywords(text) or ()]
+                            for text in part.to_pylist()], found)
+
     return articles.select("table_id", F.posexplode(find(F.col(column))).alias("place", "found")) \
         .select("table_id", (F.col("place") + 1).alias("rank"), "found.keyword", "found.score")
 

@@ -15,11 +15,13 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.batches import in_parts
+
 PLACES = 1 << 17
 DIMENSIONS = 64
 #: Articles without a subject that every word is taken to occur in besides its own; keeps chance finds short.
@@ -65,35 +67,35 @@ def learn_word_vectors(articles: DataFrame, column: str, ignored: frozenset[str]
     """
     texts = articles.select(F.col(column).alias("text"))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(PLACES, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
+        for part in in_parts(batches):
+            for text in part["text"].to_pylist():
                 found[places(text, ignored)] += 1
         used = np.flatnonzero(found)
-        yield pd.DataFrame({"place": used, "articles": found[used]})
+        yield pa.RecordBatch.from_pydict({"place": used, "articles": found[used]})
 
-    counted = texts.mapInPandas(count, "place long, articles long").groupBy("place").agg(F.sum("articles").alias("articles")).toPandas()
+    counted = texts.mapInArrow(count, "place long, articles long").groupBy("place").agg(F.sum("articles").alias("articles")).toPandas()
     counts = np.zeros(PLACES)
     counts[counted["place"]] = counted["articles"]
     weights = np.log1p(texts.count() / np.maximum(counts, 1)).astype(np.float32)
     shared = articles.sparkSession.sparkContext.broadcast(weights)
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signs = np.random.default_rng(1).integers(0, 2, (PLACES, DIMENSIONS), np.int8) * 2 - 1
         sums, seen = np.zeros((PLACES, DIMENSIONS), np.int64), np.zeros(PLACES, bool)
-        for batch in batches:
-            for text in batch["text"]:
+        for part in in_parts(batches):
+            for text in part["text"].to_pylist():
                 at = places(text, ignored)
                 sums[at] += np.rint(unit(shared.value[at].astype(float) @ signs[at]) * UNIT).astype(np.int64)
                 seen[at] = True
         used = np.flatnonzero(seen)
         for start in range(0, len(used), ROWS):
-            part = used[start:start + ROWS]
-            yield pd.DataFrame({"place": part, **{f"d{k}": sums[part, k] for k in range(DIMENSIONS)}})
+            rows = used[start:start + ROWS]
+            yield pa.RecordBatch.from_pydict({"place": rows, **{f"d{k}": sums[rows, k] for k in range(DIMENSIONS)}})
 
     columns = [f"d{k}" for k in range(DIMENSIONS)]
-    summed = (texts.mapInPandas(add_up, ", ".join(f"{name} long" for name in ["place", *columns]))
+    summed = (texts.mapInArrow(add_up, ", ".join(f"{name} long" for name in ["place", *columns]))
               .groupBy("place").agg(*(F.sum(name).alias(name) for name in columns)).toPandas())
     sums = np.zeros((PLACES, DIMENSIONS))
     sums[summed["place"]] = summed[columns].to_numpy(float) / UNIT

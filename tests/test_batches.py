@@ -3,13 +3,14 @@
 All texts here are made up for the tests."""
 
 import json
+import sys
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from feedloom.functions import tokens
 from feedloom.functions.batches import PART_BYTES, in_parts
-from feedloom.operators import summarize
+from feedloom.operators import enrich, summarize
 
 
 def texts(spark, rows=400, length=10_000):
@@ -45,3 +46,11 @@ def test_the_model_gets_prompts_in_parts(spark):
     asked = texts(spark).withColumnRenamed("body", "prompt")
     sizes = [int(json.loads(r.reply)["summary"]) for r in summarize.call_model(asked, lambda p: prompt_sizes(p)).collect()]
     assert len(sizes) == 400 and max(sizes) <= PART_BYTES
+
+
+def test_keywords_of_a_batch_are_not_gathered(spark):
+    # The score is the number of objects that the worker holds when it comes to a text.
+    held = enrich.seeded_keywords(texts(spark, 10_000, 400), "body",
+                                  keywords=lambda text: [("held", float(sys.getallocatedblocks()))]).collect()
+    scores = [r.score for r in held]
+    assert len(scores) == 10_000 and max(scores) - min(scores) < 20_000
