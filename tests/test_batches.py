@@ -48,6 +48,12 @@ def test_the_model_gets_prompts_in_parts(spark):
     assert len(sizes) == 400 and max(sizes) <= PART_BYTES
 
 
+def test_chunks_are_summarised_in_parts(spark):
+    chunks = texts(spark).select("table_id", F.lit(0).alias("chunk_id"), F.col("body").alias("chunk"))
+    sizes = [int(r.summary) for r in summarize.summarize_chunks(chunks, lambda p: prompt_sizes(p)).collect()]
+    assert len(sizes) == 400 and max(sizes) <= PART_BYTES
+
+
 def test_keywords_of_a_batch_are_not_gathered(spark):
     # The score is the number of objects that the worker holds when it comes to a text.
     held = enrich.seeded_keywords(texts(spark, 10_000, 400), "body",
